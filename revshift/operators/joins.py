@@ -1,0 +1,20 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest lookup table broadcast to every executor.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast only when it provably has at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows (the limit stops the scan),
+    so it stays cheap for a catalogue and bounded for a table that grew. A
+    larger table is returned unmarked and joined by shuffle.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
