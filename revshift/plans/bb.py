@@ -106,9 +106,10 @@ def bb_holdings(spark: SparkSession, source_dir: str, opts: BbOptions, as_of=Non
         bb_product().alias("product"), bb_rack_rate().alias("rack_rate"), active.alias("_active"),
         F.last_day("event_dt").alias("_rate_month"),
     )
-    rm = broadcast_if_small(rate_map(spark, source_dir))
-    rows = rows.join(rm, (rows["entitlement"] == rm["entitlement"]) & (rows["_rate_month"] == rm["effective_month"]),
-                     "left").drop(rm["entitlement"]).drop("effective_month", "_rate_month")
+    rm = broadcast_if_small(rate_map(spark, source_dir).withColumnRenamed("entitlement", "_m_entitlement"))
+    rows = rows.join(rm, (F.col("entitlement") == F.col("_m_entitlement"))
+                     & (F.col("_rate_month") == F.col("effective_month")), "left").drop(
+        "_m_entitlement", "effective_month", "_rate_month")
     rows = rows.join(inputs.contracts_at(spark, source_dir, grid), ["subscription_id", "event_dt"], "left")
     rows = rows.join(inputs.accounts_at(spark, source_dir, grid), ["account_number", "portfolio_id", "event_dt"], "left")
     if opts.monthly:
