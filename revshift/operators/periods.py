@@ -174,8 +174,10 @@ class PeriodGrid:
             hi_excl = F.least(hi, F.date_add(F.lit(last_end), 1))
         k_first = F.greatest(self.index_of(lo), F.lit(0))
         k_last = F.least(self.index_of(hi_excl) - 1, F.lit(K - 1))
+        # least/greatest skip nulls, so a null bound is rejected explicitly.
         out = (
-            df.withColumn("_k_first", k_first)
+            df.where(lo.isNotNull() & hi.isNotNull())
+            .withColumn("_k_first", k_first)
             .withColumn("_k_last", k_last)
             .where(F.col("_k_first") <= F.col("_k_last"))
             .withColumn("_k", F.explode(F.sequence(F.col("_k_first"), F.col("_k_last"))))
@@ -200,7 +202,7 @@ class PeriodGrid:
             hi_excl = F.least(hi, F.date_add(F.lit(last_end), 1))
         k_first = F.greatest(self.index_of(lo), F.lit(0))
         k_last = F.least(self.index_of(hi_excl) - 1, F.lit(K - 1))
-        return k_first <= k_last
+        return lo.isNotNull() & hi.isNotNull() & (k_first <= k_last)
 
     def every_end(self, df: DataFrame, with_period_start: bool = False) -> DataFrame:
         """Each row once per grid end (a generator, not a join)."""
