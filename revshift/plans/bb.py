@@ -35,6 +35,7 @@ from revshift.operators.joins import broadcast_if_small
 from revshift.operators.lookback import add_lags
 from revshift.operators.periods import PeriodGrid
 from revshift.plans import inputs
+from revshift.plans.stages import stage
 from revshift.sources.schemas import ATTRIBUTE_COLUMNS
 from revshift.sources.tables import read_table
 
@@ -282,7 +283,9 @@ def bb_revenue_change_from_base(spark: SparkSession, source_dir: str, base: Data
 
 
 def bb_revenue_change(spark: SparkSession, source_dir: str, opts: BbOptions, as_of=None) -> DataFrame:
-    return bb_revenue_change_from_base(spark, source_dir, bb_base(spark, source_dir, opts, as_of), opts)
+    """The whole job; the base table is kept as a session stage and read back."""
+    base = stage(bb_base(spark, source_dir, opts, as_of), f"bb_base_{opts.grain}")
+    return bb_revenue_change_from_base(spark, source_dir, base, opts)
 
 
 # ------------------------------------------------------------ registered queries

@@ -41,6 +41,7 @@ from revshift.operators.dedupe import top_one, window_rank
 from revshift.operators.lookback import add_lags
 from revshift.operators.periods import PeriodGrid
 from revshift.plans import inputs
+from revshift.plans.stages import stage
 from revshift.sources.schemas import COUNTER_COLUMNS, ROUTE_COLUMNS
 from revshift.sources.tables import read_table
 
@@ -340,7 +341,10 @@ def tv_revenue_change_from_base(base: DataFrame, opts: TvOptions) -> DataFrame:
 
 
 def tv_revenue_change(spark: SparkSession, source_dir: str, opts: TvOptions, as_of=None) -> DataFrame:
-    return tv_revenue_change_from_base(tv_base(spark, source_dir, opts, as_of), opts)
+    """The whole job. The base table is kept as a session stage, as the job
+    writes it once and reads it back for state, portfolio and facts."""
+    base = stage(tv_base(spark, source_dir, opts, as_of), f"tv_base_{opts.grain}")
+    return tv_revenue_change_from_base(base, opts)
 
 
 # ------------------------------------------------------------ registered queries
