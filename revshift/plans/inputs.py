@@ -77,11 +77,17 @@ def versions_at(versions: DataFrame, grid: PeriodGrid, closed: bool, with_period
     return grid.cover(versions, F.col("from_date"), F.col("to_date"), closed, with_period_start)
 
 
-def contracts_at(spark: SparkSession, source_dir: str, grid: PeriodGrid) -> DataFrame:
-    """Minimum-term agreements in force at each grid end, by subscription."""
+def contracts_at(spark: SparkSession, source_dir: str, grid: PeriodGrid, subscriptions: DataFrame | None = None) -> DataFrame:
+    """Minimum-term agreements in force at each grid end, by subscription.
+
+    ``subscriptions`` (one column, subscription_id) keeps only agreements of
+    those subscriptions, before they are spread onto the grid.
+    """
     ag = read_table(spark, source_dir, "agreement_item", [
         "id", "subscription_id", "created_dt", "start_dt", "end_dt",
         "calculated_minimum_term_end_dt", "minimum_term_months"])
+    if subscriptions is not None:
+        ag = ag.join(subscriptions, ["subscription_id"], "left_semi")
     ag = (
         ag.where(F.col("minimum_term_months") > 0)
         .withColumn("c_start", utc_date("start_dt"))
@@ -93,7 +99,7 @@ def contracts_at(spark: SparkSession, source_dir: str, grid: PeriodGrid) -> Data
         F.col("created_dt").alias("c_created"), "c_start", "c_end")
 
 
-def offers_at(spark: SparkSession, source_dir: str, grid: PeriodGrid) -> DataFrame:
+def offers_at(spark: SparkSession, source_dir: str, grid: PeriodGrid, pairs: DataFrame | None = None) -> DataFrame:
     """Live discounts at each grid end, each as a negative amount ``v``.
 
     Price-protection offers, offers of unknown type and inactive offers are
@@ -104,15 +110,22 @@ def offers_at(spark: SparkSession, source_dir: str, grid: PeriodGrid) -> DataFra
         "effective_from_dt", "effective_to_dt", "discount_type", "active_flag",
         "in_contract_offer_flag", "discount_value"])
     of = of.where((F.col("discount_type") != "PRICE PROTECTION") & F.col("active_flag"))
+    if pairs is not None:
+        of = of.join(pairs, ["account_number", "portfolio_id"], "left_semi")
     of = of.withColumn("v", F.round(-F.coalesce(F.col("discount_value"), F.lit(0).cast("decimal(18,2)")), 2))
     out = grid.cover(of, utc_date("effective_from_dt"), utc_date("effective_to_dt"), closed=False)
     return out.select("account_number", "portfolio_id", "subscription_id", "event_dt",
                       "offer_detail_id", "in_contract_offer_flag", "v")
 
 
-def accounts_at(spark: SparkSession, source_dir: str, grid: PeriodGrid) -> DataFrame:
-    """Account sub-type of each account version in force at each grid end."""
+def accounts_at(spark: SparkSession, source_dir: str, grid: PeriodGrid, pairs: DataFrame | None = None) -> DataFrame:
+    """Account sub-type of each account version in force at each grid end.
+
+    ``pairs`` (account_number, portfolio_id) keeps only those accounts.
+    """
     ah = read_table(spark, source_dir, "account_history", [
         "account_number", "portfolio_id", "effective_from_dt", "effective_to_dt", "account_sub_type"])
+    if pairs is not None:
+        ah = ah.join(pairs, ["account_number", "portfolio_id"], "left_semi")
     out = grid.cover(ah, utc_date("effective_from_dt"), utc_date("effective_to_dt"), closed=False)
     return out.select("account_number", "portfolio_id", "event_dt", "account_sub_type")

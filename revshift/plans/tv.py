@@ -85,45 +85,86 @@ def tv_eligible_accounts(spark: SparkSession, source_dir: str, opts: TvOptions,
 
 
 def tv_holdings(spark: SparkSession, source_dir: str, opts: TvOptions, as_of=None) -> DataFrame:
-    """Priced holdings before deduplication: one row per distinct key tuple."""
+    """Priced holdings before deduplication: one row per distinct key tuple.
+
+    The job joins versions, agreements, account versions (and contacts) and
+    groups the result on every non-summed column. Here each side is first
+    reduced to distinct key tuples with a repeat count, so the joined rows are
+    already distinct and the wide group-by over exploded rows is not needed;
+    ``mult`` (the product of the side counts) restores exactly the sums the
+    group-by over repeated rows gives.
+    """
     grid = opts.grid(as_of)
     sub = inputs.read_versions(spark, source_dir, "subscription_tv", with_account_type=True)
     eligible = inputs.eligible_pairs(inputs.tv_spine_test(sub), grid, opts.closed)
     versions = sub.join(eligible, ["account_number", "portfolio_id"], "left_semi")
     if opts.monthly:
         versions = inputs.tv_spine_test(versions)
-    rows = inputs.versions_at(versions, grid, opts.closed)
 
-    active = upper_in("status_code", TV_ACTIVE)
-    rows = rows.select(
-        "account_number", "portfolio_id", "account_type", "event_dt", "subscription_id",
-        "subscription_created_dt", "effective_from_dt", "effective_to_dt", "history_order",
-        "status", "status_code",
+    # A null status is not active (and must not drop the row when splitting).
+    active = F.coalesce(upper_in("status_code", TV_ACTIVE), F.lit(False))
+    zero = F.lit(0).cast(DEC)
+    vkeys = ["account_number", "portfolio_id", "account_type", "subscription_id", "subscription_created_dt",
+             "effective_from_dt", "effective_to_dt", "history_order", "status", "status_code", "bundle",
+             "entitlement", "sub_type", "sub_product", "product", "from_date", "to_date", "_active"]
+    v = versions.select(
+        *[c for c in versions.columns if c != "catalogue_product_name"],
         F.col("catalogue_product_name").alias("bundle"),
-        "entitlement", "sub_type", "catalogue_product_price",
         tv_sub_product(monthly=opts.monthly).alias("sub_product"),
         tv_product(monthly=opts.monthly).alias("product"),
         active.alias("_active"),
-    )
-
-    contracts = inputs.contracts_at(spark, source_dir, grid)
-    rows = rows.join(contracts, ["subscription_id", "event_dt"], "left")
-    accounts = inputs.accounts_at(spark, source_dir, grid)
+    ).withColumn("_rack", F.when(F.col("_active"), F.coalesce(F.col("catalogue_product_price"), zero)).otherwise(zero))
+    if opts.monthly:
+        # The monthly job sums the rack rate over joined rows; the price is
+        # not a key there, so repeated versions add their prices.
+        v = v.groupBy(*vkeys).agg(F.count(F.lit(1)).alias("_mv"), F.sum("_rack").alias("_rack"))
+    else:
+        v = v.groupBy(*vkeys, "_rack").agg(F.count(F.lit(1)).alias("_mv"))
+    rows = inputs.versions_at(v, grid, opts.closed)
+
+    # Agreements: distinct by what the holding keeps of them. An inactive
+    # holding keeps only the creation stamp, so its agreements are counted
+    # by that stamp alone.
+    subs = versions.select("subscription_id").distinct()
+    contracts = inputs.contracts_at(spark, source_dir, grid, subscriptions=subs)
+    c_full = contracts.groupBy("subscription_id", "event_dt", "c_created", "c_start", "c_end").agg(
+        F.count(F.lit(1)).alias("_mc"))
+    c_created = c_full.groupBy("subscription_id", "event_dt", "c_created").agg(F.sum("_mc").alias("_mc"))
+    act_rows = rows.where(F.col("_active")).join(c_full, ["subscription_id", "event_dt"], "left")
+    ina_rows = rows.where(~F.col("_active")).join(c_created, ["subscription_id", "event_dt"], "left") \
+        .withColumn("c_start", F.lit(None).cast("date")).withColumn("c_end", F.lit(None).cast("date"))
+    rows = act_rows.unionByName(ina_rows)
+
+    accounts = inputs.accounts_at(spark, source_dir, grid, pairs=eligible)
+    accounts = accounts.groupBy("account_number", "portfolio_id", "event_dt", "account_sub_type").agg(
+        F.count(F.lit(1)).alias("_me"))
     rows = rows.join(accounts, ["account_number", "portfolio_id", "event_dt"], "left")
+    mult = F.col("_mv") * F.coalesce(F.col("_mc"), F.lit(1)) * F.coalesce(F.col("_me"), F.lit(1))
     if opts.monthly:
         contacts = read_table(spark, source_dir, "contact_monthly", ["account_number", "event_dt"] + CONTACT_COLUMNS)
+        contacts = contacts.groupBy("account_number", "event_dt", *CONTACT_COLUMNS).agg(F.count(F.lit(1)).alias("_mg"))
         rows = rows.join(contacts, ["account_number", "event_dt"], "left")
+        mult = mult * F.coalesce(F.col("_mg"), F.lit(1))
 
     a = F.col("_active")
     rows = rows.select(
         "*",
         F.col("c_created").alias("contract_created_dt"),
-        F.when(a, F.col("c_start")).alias("contract_start_date"),
-        F.when(a, F.col("c_end")).alias("contract_end_date"),
-        flag(F.col("c_id").isNotNull() & a).alias("in_contract_flag"),
+        F.col("c_start").alias("contract_start_date"),
+        F.col("c_end").alias("contract_end_date"),
+        flag(F.col("_mc").isNotNull() & a).alias("in_contract_flag"),
         flag(a).alias("active_flag"),
-        F.when(a, F.coalesce(F.col("catalogue_product_price"), F.lit(0).cast(DEC))).otherwise(F.lit(0).cast(DEC)).alias("_rack"),
+        mult.alias("_mult"),
+    )
+
+    offers = inputs.offers_at(spark, source_dir, grid, pairs=eligible)
+    ic = F.col("in_contract_offer_flag") == F.lit(True)
+    offer_sums = offers.groupBy("account_number", "portfolio_id", "subscription_id", "event_dt").agg(
+        F.sum(F.when(ic, F.col("v")).otherwise(zero)).alias("_ic"),
+        F.sum(F.when(~F.coalesce(ic, F.lit(False)), F.col("v")).otherwise(zero)).alias("_sw"),
+        F.count(F.lit(1)).alias("_n_offers"),
     )
+    rows = rows.join(offer_sums, ["account_number", "portfolio_id", "subscription_id", "event_dt"], "left")
 
     keys = ["account_number", "portfolio_id", "account_type", "account_sub_type", "event_dt",
             "subscription_id", "subscription_created_dt", "effective_from_dt", "effective_to_dt",
@@ -132,41 +173,21 @@ def tv_holdings(spark: SparkSession, source_dir: str, opts: TvOptions, as_of=Non
         keys += CONTACT_COLUMNS
     keys += ["sub_product", "product", "contract_created_dt", "contract_start_date",
              "contract_end_date", "in_contract_flag", "active_flag"]
-    if not opts.monthly:
-        keys += ["_rack"]
-    # The joins above can repeat a holding (several agreements with equal
-    # dates, repeated account or contact rows); `mult` counts those repeats.
-    agg = [F.count(F.lit(1)).alias("_mult")]
-    if opts.monthly:
-        agg.append(F.sum("_rack").alias("_rack"))
-    grouped = rows.groupBy(*keys).agg(*agg)
-
-    offers = inputs.offers_at(spark, source_dir, grid)
-    ic = F.col("in_contract_offer_flag") == F.lit(True)
-    offer_sums = offers.groupBy("account_number", "portfolio_id", "subscription_id", "event_dt").agg(
-        F.sum(F.when(ic, F.col("v")).otherwise(F.lit(0).cast(DEC))).alias("_ic"),
-        F.sum(F.when(~F.coalesce(ic, F.lit(False)), F.col("v")).otherwise(F.lit(0).cast(DEC))).alias("_sw"),
-        F.count(F.lit(1)).alias("_n_offers"),
-    )
-    grouped = grouped.join(offer_sums, ["account_number", "portfolio_id", "subscription_id", "event_dt"], "left")
-
     is_active = F.col("active_flag") == 1
-    mult = F.col("_mult")
-    # Each group holds mult x max(1, offers) joined rows; the sums below are
-    # what summing over those rows gives.
+    m = F.col("_mult")
     if opts.monthly:
-        rack = (F.col("_rack") * F.greatest(F.coalesce(F.col("_n_offers"), F.lit(0)), F.lit(1))).cast(DEC)
+        # Each key tuple stands for mult x max(1, offers) joined rows.
+        rack = (F.col("_rack") * (m / F.col("_mv")).cast("bigint")
+                * F.greatest(F.coalesce(F.col("_n_offers"), F.lit(0)), F.lit(1))).cast(DEC)
     else:
-        rack = F.col("_rack")
-    zero = F.lit(0).cast(DEC)
-    out = grouped.select(
-        *[c for c in keys if c != "_rack"],
+        rack = F.col("_rack").cast(DEC)
+    return rows.select(
+        *keys,
         flag(upper_in("status_code", TV_CHURNED)).alias("churned_flag"),
         rack.alias("rack_rate"),
-        F.when(is_active, (F.coalesce(F.col("_ic"), zero) * mult).cast(DEC)).otherwise(zero).alias("in_contract_discount"),
-        F.when(is_active, (F.coalesce(F.col("_sw"), zero) * mult).cast(DEC)).otherwise(zero).alias("software_offer"),
+        F.when(is_active, (F.coalesce(F.col("_ic"), zero) * m).cast(DEC)).otherwise(zero).alias("in_contract_discount"),
+        F.when(is_active, (F.coalesce(F.col("_sw"), zero) * m).cast(DEC)).otherwise(zero).alias("software_offer"),
     )
-    return out
 
 
 def _dedupe(holdings: DataFrame) -> DataFrame:
