@@ -3,7 +3,9 @@
 ``lag`` reads the previous *row*, not the previous period: a period with no
 row is skipped. When a series can hold two rows for one date (an account in
 two portfolios, two sub-products of one product) the order is completed by a
-fixed tie-break so the result does not depend on shuffle order.
+fixed tie-break, and then by every other column, so the result does not
+depend on shuffle order and a task retry or an incremental run that sees the
+same rows gives the same look-backs.
 """
 
 from __future__ import annotations
@@ -23,5 +25,6 @@ def add_lags(df: DataFrame, partition: Sequence[str], lags: Mapping[str, str], o
     One window spec means one sort for all look-backs of a series.
     """
     tie = [c for c in TIE_BREAK if c in df.columns and c not in partition]
-    w = Window.partitionBy(*partition).orderBy(F.col(order), *[F.col(c).asc_nulls_first() for c in tie])
+    rest = sorted(c for c in df.columns if c not in tie and c not in partition and c != order)
+    w = Window.partitionBy(*partition).orderBy(F.col(order), *[F.col(c).asc_nulls_first() for c in tie + rest])
     return df.select("*", *[F.lag(F.col(src), offset).over(w).alias(new) for new, src in lags.items()])

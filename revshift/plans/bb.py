@@ -90,11 +90,19 @@ def bb_offer_sums(spark: SparkSession, source_dir: str, grid: PeriodGrid) -> Dat
     )
 
 
-def bb_holdings(spark: SparkSession, source_dir: str, opts: BbOptions, as_of=None) -> DataFrame:
-    """Priced broadband/talk holdings before ranking: one row per distinct key tuple."""
-    grid = opts.grid(as_of)
+def bb_holdings(spark: SparkSession, source_dir: str, opts: BbOptions, as_of=None,
+                holdings_from=None, accounts: DataFrame | None = None) -> DataFrame:
+    """Priced broadband/talk holdings before ranking: one row per distinct key tuple.
+
+    ``holdings_from`` (a period start) limits the holdings to the period ends
+    from it on; eligibility is still read over the whole grid. ``accounts``
+    (one column, account_number) keeps only those accounts.
+    """
     bb = inputs.read_versions(spark, source_dir, "subscription_broadband")
-    eligible = inputs.eligible_pairs(inputs.bb_spine_test(bb), grid, closed=True)
+    eligible = inputs.eligible_pairs(inputs.bb_spine_test(bb), opts.grid(as_of), closed=True)
+    if accounts is not None:
+        eligible = eligible.join(accounts, ["account_number"], "left_semi")
+    grid = opts.grid(as_of) if holdings_from is None else PeriodGrid.of(opts.grain, holdings_from, as_of)
     versions = inputs.read_bb_talk_versions(spark, source_dir).join(
         eligible, ["account_number", "portfolio_id"], "left_semi")
     rows = inputs.versions_at(versions, grid, closed=True, with_period_start=True)
@@ -163,9 +171,13 @@ def bb_holdings(spark: SparkSession, source_dir: str, opts: BbOptions, as_of=Non
     )
 
 
-def bb_base(spark: SparkSession, source_dir: str, opts: BbOptions, as_of=None) -> DataFrame:
-    """The first written table of a broadband job."""
-    h = bb_holdings(spark, source_dir, opts, as_of)
+BASE_LAGS = {"prev_rack": "rack_rate", "prev_bundle": "bundle", "prev_entitlement": "entitlement"}
+
+
+def bb_base_unlagged(spark: SparkSession, source_dir: str, opts: BbOptions, as_of=None,
+                     holdings_from=None, accounts: DataFrame | None = None) -> DataFrame:
+    """Ranked holdings with the contract-added flag, before the look-backs."""
+    h = bb_holdings(spark, source_dir, opts, as_of, holdings_from, accounts)
     cols = [c for c in h.columns if c != "_rate"]
     ranked = window_rank(h, ["account_number", "event_dt", "subscription_id"],
                          [("contract_created_dt", True), ("contract_end_date", True), ("contract_start_date", False)],
@@ -179,9 +191,17 @@ def bb_base(spark: SparkSession, source_dir: str, opts: BbOptions, as_of=None) -
     kept = kept.where(~F.coalesce(free_talk, F.lit(False)))
     kept = kept.withColumn("contract_added",
                            flag(F.col("contract_start_date").between(F.col("period_start"), F.col("event_dt"))))
-    kept = add_lags(kept, ["account_number", "product"],
-                    {"prev_rack": "rack_rate", "prev_bundle": "bundle", "prev_entitlement": "entitlement"})
-    return kept.select(*cols, "contract_added", "prev_rack", "prev_bundle", "prev_entitlement")
+    return kept.select(*cols, "contract_added")
+
+
+def bb_base_lags(unlagged: DataFrame) -> DataFrame:
+    """Previous rack rate, bundle and entitlement of each account and product series."""
+    return add_lags(unlagged, ["account_number", "product"], BASE_LAGS)
+
+
+def bb_base(spark: SparkSession, source_dir: str, opts: BbOptions, as_of=None) -> DataFrame:
+    """The first written table of a broadband job."""
+    return bb_base_lags(bb_base_unlagged(spark, source_dir, opts, as_of))
 
 
 def bridging_accounts(spark: SparkSession, source_dir: str, grain: str) -> DataFrame:
@@ -232,7 +252,17 @@ def bb_product_facts(base: DataFrame) -> DataFrame:
     )
 
 
-def bb_revenue_change_from_base(spark: SparkSession, source_dir: str, base: DataFrame, opts: BbOptions) -> DataFrame:
+PREVIOUS_YEAR_LAGS = {"prev_year_nr": "net_revenue", "prev_year_tvfbbo": "tvfbbo",
+                      "prev_year_or_rental": "or_rental", "prev_year_bb_movement": "bb_movement"}
+
+
+def add_previous_year(res: DataFrame) -> DataFrame:
+    """Values twelve rows back in each account's series of reported rows."""
+    return add_lags(res, ["account_number"], PREVIOUS_YEAR_LAGS, offset=12)
+
+
+def bb_revenue_change_from_base(spark: SparkSession, source_dir: str, base: DataFrame, opts: BbOptions,
+                                previous_year: bool = True) -> DataFrame:
     line = bb_line_state(base, opts)
     facts = bb_product_facts(base)
     prod_lags = {f"prev_{c}": c for c in ["in_contract_flag", "active_flag", "rack_rate", "in_contract_discount",
@@ -275,10 +305,8 @@ def bb_revenue_change_from_base(spark: SparkSession, source_dir: str, base: Data
     res = j.select(*out)
     res = res.where(((F.col("bb_active_flag") == 1) | (F.col("prev_bb_active_flag") == 1))
                     & (F.col("event_dt") >= F.lit(opts.report_start)))
-    if opts.monthly:
-        res = add_lags(res, ["account_number"], {"prev_year_nr": "net_revenue", "prev_year_tvfbbo": "tvfbbo",
-                                                 "prev_year_or_rental": "or_rental",
-                                                 "prev_year_bb_movement": "bb_movement"}, offset=12)
+    if opts.monthly and previous_year:
+        res = add_previous_year(res)
     return res
 
 

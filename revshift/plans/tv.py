@@ -84,9 +84,14 @@ def tv_eligible_accounts(spark: SparkSession, source_dir: str, opts: TvOptions,
     return inputs.eligible_pairs(inputs.tv_spine_test(sub), grid, opts.closed)
 
 
-def tv_holdings(spark: SparkSession, source_dir: str, opts: TvOptions, as_of=None) -> DataFrame:
+def tv_holdings(spark: SparkSession, source_dir: str, opts: TvOptions, as_of=None,
+                holdings_from=None) -> DataFrame:
     """Priced holdings before deduplication: one row per distinct key tuple.
 
+    ``holdings_from`` (a period start) limits the holdings to the period ends
+    from it on, while eligibility is still read over the whole grid; an
+    incremental refresh uses it to price only the newest period.
+
     The job joins versions, agreements, account versions (and contacts) and
     groups the result on every non-summed column. Here each side is first
     reduced to distinct key tuples with a repeat count, so the joined rows are
@@ -94,9 +99,9 @@ def tv_holdings(spark: SparkSession, source_dir: str, opts: TvOptions, as_of=Non
     ``mult`` (the product of the side counts) restores exactly the sums the
     group-by over repeated rows gives.
     """
-    grid = opts.grid(as_of)
     sub = inputs.read_versions(spark, source_dir, "subscription_tv", with_account_type=True)
-    eligible = inputs.eligible_pairs(inputs.tv_spine_test(sub), grid, opts.closed)
+    eligible = inputs.eligible_pairs(inputs.tv_spine_test(sub), opts.grid(as_of), opts.closed)
+    grid = opts.grid(as_of) if holdings_from is None else PeriodGrid.of(opts.grain, holdings_from, as_of)
     versions = sub.join(eligible, ["account_number", "portfolio_id"], "left_semi")
     if opts.monthly:
         versions = inputs.tv_spine_test(versions)
@@ -208,10 +213,16 @@ def _dedupe(holdings: DataFrame) -> DataFrame:
     return best.where(F.col("_rn_contract") == 1).drop("_rn_contract")
 
 
-def tv_base(spark: SparkSession, source_dir: str, opts: TvOptions, as_of=None) -> DataFrame:
-    """The first written table of a TV job: deduplicated holdings with look-backs."""
-    base = _dedupe(tv_holdings(spark, source_dir, opts, as_of))
-    base = add_lags(base, ["account_number", "product"], {"prev_rack": "rack_rate", "prev_bundle": "bundle"})
+BASE_LAGS = {"prev_rack": "rack_rate", "prev_bundle": "bundle"}
+
+
+def tv_base_unlagged(spark: SparkSession, source_dir: str, opts: TvOptions, as_of=None,
+                     holdings_from=None) -> DataFrame:
+    """Deduplicated holdings, before the look-backs of the base table."""
+    return _dedupe(tv_holdings(spark, source_dir, opts, as_of, holdings_from))
+
+
+def tv_base_columns(opts: TvOptions) -> list[str]:
     order = ["account_number", "portfolio_id", "account_type", "account_sub_type", "event_dt",
              "subscription_id", "subscription_created_dt", "effective_from_dt", "effective_to_dt",
              "history_order", "status", "status_code", "bundle", "entitlement", "sub_type"]
@@ -220,7 +231,17 @@ def tv_base(spark: SparkSession, source_dir: str, opts: TvOptions, as_of=None) -
     order += ["sub_product", "product", "contract_created_dt", "contract_start_date", "contract_end_date",
               "in_contract_flag", "active_flag", "churned_flag", "rack_rate", "in_contract_discount",
               "software_offer", "prev_rack", "prev_bundle"]
-    return base.select(*order)
+    return order
+
+
+def tv_base_lags(unlagged: DataFrame, opts: TvOptions) -> DataFrame:
+    """Previous rack rate and bundle of each account and product series."""
+    return add_lags(unlagged, ["account_number", "product"], BASE_LAGS).select(*tv_base_columns(opts))
+
+
+def tv_base(spark: SparkSession, source_dir: str, opts: TvOptions, as_of=None) -> DataFrame:
+    """The first written table of a TV job: deduplicated holdings with look-backs."""
+    return tv_base_lags(tv_base_unlagged(spark, source_dir, opts, as_of), opts)
 
 
 def tv_base_state(base: DataFrame, opts: TvOptions) -> DataFrame:
