@@ -53,3 +53,14 @@ def test_repeated_month_keeps_one_copy(spark, data_root):
     # A retried run of the same month replaces it and adds no earlier rows twice.
     refresh.refresh_month(spark, source, tables, refresh.newest_closed_month_end("2026-12-31"))
     assert {n: refresh.read_months(spark, tables, n).count() for n in refresh.MONTHLY_TABLES} == counts
+
+
+def test_written_job_tables_read_back_whole(spark, data_root):
+    from revshift.plans.jobs import run_job
+
+    source = _source(data_root, "odd")
+    tables = tempfile.mkdtemp(prefix="revshift-test-tables-")
+    out = run_job(spark, source, tables, "bb_quarterly", "2026-12-31")
+    want = bb.bb_revenue_change_quarterly(spark, source, "2026-12-31")
+    got = out["bb_revenue_change_quarterly"].select(*want.columns)
+    assert rows_spark(got)[1] == rows_spark(want)[1]
