@@ -1,0 +1,57 @@
+"""Word statistics, boilerplate lines and verdicts against plain Python."""
+
+import random
+import re
+
+from pyspark.sql import functions as F
+
+from revshift.llm.quality import quality_rules, without_lines
+
+
+def statistics(text):
+    text = text or ""
+    words = re.findall(r"[^\x20\x09-\x0D]+", text)
+    lines = [x for x in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", x)]
+    windows = [tuple(words[i:i + 5]) for i in range(len(words) - 4)]
+    inside = {i + j for i, w in enumerate(windows) if windows.count(w) > 1 for j in range(5)}
+    return len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(inside)
+
+
+def test_statistics_match_plain_python(spark):
+    draw = random.Random(3)
+    texts = [None, "", " \n\t\n ", "a", "a b c d e", "a b c d e f a b c d e", "x " * 40, "é # ünï 日本 $%\x0b<|>", "same\nsame\n same\n\nother", "a\x1fb c\x85d e\xa0f"]
+    texts += [" ".join(draw.choices("abcdef", k=draw.randrange(60))).replace(" f ", draw.choice(["\n", "  ", " f "])) for _ in range(60)]
+    rows = [(i, t, draw.choice(["h", None]), "mine") for i, t in enumerate(texts)]
+    got = quality_rules(spark.createDataFrame(rows, "doc_id long, text string, source string, n_words string")).collect()
+    assert len(got) == len(rows)
+    for r in got:
+        want = statistics(texts[r.doc_id])
+        assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) == want, texts[r.doc_id]
+        assert r.base_failed == (want[0] < 10 or 100 * want[4] > 20 * want[0])
+        assert r.kept == (not r.base_failed)
+
+
+def unique_words(i, n):
+    """Words of letters alone, since digits don't tell lines apart."""
+    return " ".join(f"{i}x{j}".translate(str.maketrans("-0123456789", "kabcdefghij")) for j in range(n))
+
+
+def test_boilerplate_is_removed_and_depleted_documents_fail(spark):
+    notice = "Please accept our cookies to read on 2024"
+    rows = [(i, f"{unique_words(i, 12)}\n{notice}\n{unique_words(-i, 3)}", "shop") for i in range(1, 60)]
+    rows += [(100, f"just two\n{notice}\n{notice}", "shop"), (101, f"just two\n{notice}\n{notice}", "blog")]
+    rows += [(200 + i, f"first line of a copied text\nthe second line of it\nand the last of copy {unique_words(i, 1)}", "shop") for i in range(40)]
+    rows += [rows[0], (None, rows[1][1], "shop")]
+    got = quality_rules(spark.createDataFrame(rows, "doc_id long, text string, source string"), max_documents=20).withColumn(
+        "clean", without_lines(F.col("text"), F.col("boilerplate"))).collect()
+    assert len(got) == len(rows)
+    by_id = {r.doc_id: r for r in got}
+    assert [r.kept for r in got if r.doc_id == 1] == [True, True]
+    assert by_id[1].clean == rows[0][1].replace(notice + "\n", "") and by_id[1].words_left == 15
+    assert not by_id[100].kept and by_id[100].words_left == 2 and not by_id[100].base_failed
+    assert by_id[101].kept and by_id[101].clean == by_id[101].text
+    assert all(by_id[200 + i].kept for i in range(40))
+
+
+def test_no_rows(spark):
+    assert quality_rules(spark.createDataFrame([], "doc_id long, text string, source string")).count() == 0
