@@ -5,7 +5,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from revshift.llm.quality import quality_rules, without_lines
+from revshift.llm.text_quality import quality_rules, without_lines
 
 
 def statistics(text):
@@ -39,7 +39,7 @@ def unique_words(i, n):
 def test_boilerplate_is_removed_and_depleted_documents_fail(spark):
     notice = "Please accept our cookies to read on 2024"
     rows = [(i, f"{unique_words(i, 12)}\n{notice}\n{unique_words(-i, 3)}", "shop") for i in range(1, 60)]
-    rows += [(100, f"just two\n{notice}\n{notice}", "shop"), (101, f"just two\n{notice}\n{notice}", "blog")]
+    rows += [(100, f"just two\n{notice}", "shop"), (101, f"just two\n{notice}", "blog")]
     rows += [(200 + i, f"first line of a copied text\nthe second line of it\nand the last of copy {unique_words(i, 1)}", "shop") for i in range(40)]
     rows += [rows[0], (None, rows[1][1], "shop")]
     got = quality_rules(spark.createDataFrame(rows, "doc_id long, text string, source string"), max_documents=20).withColumn(
