@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +24,8 @@ CHUNK, OVERLAP = 1 << 16, 256
 #: Tokens that a document may have for training in one window.
 TOKEN_LIMIT = 512
 
+#: A blank and ASCII letters.
+_PLAIN = re.compile(" [A-Za-z]+").fullmatch
 #: White space outside ASCII, in UTF-8.
 _WIDE_BLANKS = [chr(c).encode() for c in (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)]
 
@@ -46,8 +50,20 @@ class PieceEncoder:
         self.tokenizer = Tokenizer.from_str(spec)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.letters = self._way_of_letters()
         self._forget()
 
+    def _way_of_letters(self) -> tuple[str, bool] | None:
+        """What the model is given for a blank and ASCII letters: a prefix, and whether the letters in lower case.
+
+        None if such a piece isn't one word to the tokenizer.
+        """
+        normal = self.tokenizer.normalizer.normalize_str(" aBc") if self.tokenizer.normalizer else " aBc"
+        words = [w for w, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(normal)] if self.tokenizer.pre_tokenizer else []
+        if len(words) != 1 or words[0][-3:] not in ("aBc", "abc"):
+            return None
+        return words[0][:-3], words[0].endswith("abc")
+
     def _forget(self) -> None:
         self.known: dict[str, int] = {}
         self.ids, self.first = np.zeros(0, np.uint32), np.zeros(1, np.int64)
@@ -64,15 +80,23 @@ class PieceEncoder:
         if len(self.known) + len(words) > REMEMBERED:
             self._forget()
         missing = [w for w in words if w not in self.known]
+        if self.letters:
+            # The model alone encodes plain words several times faster than the whole tokenizer.
+            plain, (prefix, lower), tokenize = [w for w in missing if _PLAIN(w)], self.letters, self.tokenizer.model.tokenize
+            found = [[t.id for t in tokenize(prefix + (w[1:].lower() if lower else w[1:]))] for w in plain]
+            self._remember(plain, np.fromiter(map(len, found), np.int64, len(found)), list(chain.from_iterable(found)))
+            missing = [w for w in missing if not _PLAIN(w)]
         if missing:
-            found = self.tokenizer.encode(missing, is_pretokenized=True, add_special_tokens=False)
-            sizes = np.bincount(np.array(found.word_ids, np.int64), minlength=len(missing))
-            self.known.update(zip(missing, range(len(self.first) - 1, len(self.first) - 1 + len(missing))))
-            self.first = np.concatenate([self.first, self.first[-1] + np.cumsum(sizes)])
-            self.ids = np.concatenate([self.ids, np.array(found.ids, np.uint32)])
+            whole = self.tokenizer.encode(missing, is_pretokenized=True, add_special_tokens=False)
+            self._remember(missing, np.bincount(np.array(whole.word_ids, np.int64), minlength=len(missing)), whole.ids)
         numbers = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
         return ends, numbers[column.indices.to_numpy()]
 
+    def _remember(self, words: list[str], sizes: np.ndarray, ids: list[int]) -> None:
+        self.known.update(zip(words, range(len(self.first) - 1, len(self.first) - 1 + len(words))))
+        self.first = np.concatenate([self.first, self.first[-1] + np.cumsum(sizes)])
+        self.ids = np.concatenate([self.ids, np.array(ids, np.uint32)])
+
     def sizes(self, numbers: np.ndarray) -> np.ndarray:
         return self.first[numbers + 1] - self.first[numbers]
 
