@@ -77,12 +77,12 @@ def read_state(spark: SparkSession, state_dir: str) -> DataFrame | None:
     return spark.read.parquet(os.path.join(state_dir, snaps[-1]))
 
 
-def merge_state(spark: SparkSession, state_dir: str, rows: DataFrame, sequence: int | None = None) -> str:
+def merge_state(spark: SparkSession, state_dir: str, rows: DataFrame) -> str:
     """Upsert ``rows`` (state columns) into the state table; returns the new snapshot path.
 
-    ``sequence`` orders snapshots (a stream passes its batch id); snapshot
-    names also carry a random suffix, so a retried batch writes a new folder
-    and never touches an existing one.
+    Each snapshot is numbered above the newest one, whoever wrote that. Merging
+    rows again changes nothing, so a stream may replay a batch. Names also carry
+    a random suffix, so a retry never touches an existing folder.
     """
     current = read_state(spark, state_dir)
     merged_input = rows.select(*STATE_COLUMNS)
@@ -90,7 +90,7 @@ def merge_state(spark: SparkSession, state_dir: str, rows: DataFrame, sequence:
         merged_input = current.select(*STATE_COLUMNS).unionByName(merged_input)
     merged = latest_versions(merged_input)
     snaps = _snapshots(spark, state_dir)
-    seq = sequence if sequence is not None else (int(snaps[-1].split("_")[1]) + 1 if snaps else 0)
+    seq = int(snaps[-1].split("_")[1]) + 1 if snaps else 0
     path = os.path.join(state_dir, f"snapshot_{seq:012d}_{uuid.uuid4().hex[:8]}")
     merged.write.parquet(path)
     return path

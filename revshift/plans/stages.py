@@ -9,11 +9,11 @@ disk), and a lost block is recomputed from lineage.
 
 from __future__ import annotations
 
-import tempfile
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
+from revshift.sources.shared import shared_dir
+
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
     d = spark.sparkContext.getCheckpointDir()
@@ -27,16 +27,8 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def work_dir(spark: SparkSession) -> str:
-    """Shared folder for state and progress: the session's checkpoint folder.
-
-    Only when the session names none (a local run or a test) is a fresh
-    temporary folder taken and set as the checkpoint folder.
-    """
-    d = checkpoint_dir(spark)
-    if d is None:
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="revshift-"))
-        d = spark.sparkContext.getCheckpointDir()
-    return d
+    """Shared folder for state and progress: the session's checkpoint folder."""
+    return shared_dir(spark)
 
 
 def stage(df: DataFrame, name: str) -> DataFrame:

@@ -47,7 +47,7 @@ def start_current_state_stream(spark: SparkSession, source_dir: str, state_dir:
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         best = latest_versions(batch)
-        merge_state(batch.sparkSession, state_dir, best, sequence=batch_id)
+        merge_state(batch.sparkSession, state_dir, best)
 
     writer = (version_stream(spark, source_dir, max_files_per_trigger).writeStream
               .foreachBatch(upsert).option("checkpointLocation", checkpoint))
