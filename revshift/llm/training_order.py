@@ -13,8 +13,8 @@ from revshift.llm.tokens import tokenizer_spec
 from revshift.sources.shared import saved
 from revshift.sources.tables import read_table
 
-#: Windows of a shard: 64 MB at 2,048 tokens of four bytes.
-SHARD_WINDOWS = 8192
+#: Windows of a shard: 16 MB at 2,048 tokens of four bytes. A task puts whole shards together in memory.
+SHARD_WINDOWS = 2048
 #: Id that fills a window up.
 PADDING_ID = 0
 
