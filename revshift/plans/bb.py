@@ -23,7 +23,7 @@ from __future__ import annotations
 import datetime as _dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revshift.functions.dates import month_end, quarter_end, utc_date
@@ -222,7 +222,11 @@ def bb_line_state(base: DataFrame, opts: BbOptions) -> DataFrame:
             "bb_speed_category", "bb_tech_category", "bb_speed"]
     if opts.monthly:
         cols += ATTRIBUTE_COLUMNS
-    return base.where(F.col("product") == "BB").select(*cols)
+    line = base.where(F.col("product") == "BB").select(*cols)
+    # Holdings can tie, for example on repeated rate-map keys; one of them stands for the line.
+    keys, first = ["account_number", "portfolio_id", "event_dt"], ["bb_active_flag", "bb_in_contract_flag", "bb_contract_end_date"]
+    order = [F.col(c).desc_nulls_last() for c in first + [c for c in line.columns if c not in keys + first]]
+    return line.withColumn("_rn", F.row_number().over(Window.partitionBy(*keys).orderBy(*order))).where("_rn = 1").drop("_rn")
 
 
 def bb_product_facts(base: DataFrame) -> DataFrame:
@@ -267,19 +271,15 @@ def bb_revenue_change_from_base(spark: SparkSession, source_dir: str, base: Data
     facts = bb_product_facts(base)
     prod_lags = {f"prev_{c}": c for c in ["in_contract_flag", "active_flag", "rack_rate", "in_contract_discount",
                                           "tvfbbo", "software_offer", "or_rental", "net_revenue", "contract_end_date"]}
-    look_prod = add_lags(facts, ["account_number", "product"], prod_lags).select(
-        "account_number", "portfolio_id", "event_dt", "product", *prod_lags.keys())
+    products = add_lags(facts, ["account_number", "product"], prod_lags)
     acc_lags = {f"prev_bb_{c}": f"bb_{c}" for c in ["in_contract_flag", "active_flag", "churned_flag",
                                                   "contract_end_date", "speed_category", "tech_category", "speed"]}
     if opts.monthly:
         acc_lags.update({f"prev_{c}": c for c in ATTRIBUTE_COLUMNS})
-    look_acc = add_lags(line, ["account_number"], acc_lags).select(
-        "account_number", "portfolio_id", "event_dt", *acc_lags.keys())
+    lines = add_lags(line, ["account_number"], acc_lags)
     bridged = bridging_accounts(spark, source_dir, opts.grain).withColumnRenamed("account_number", "bridged_account")
 
-    j = (facts.join(line, ["account_number", "portfolio_id", "event_dt"], "left")
-         .join(look_prod, ["account_number", "portfolio_id", "event_dt", "product"], "left")
-         .join(look_acc, ["account_number", "portfolio_id", "event_dt"], "left"))
+    j = products.join(lines, ["account_number", "portfolio_id", "event_dt"], "left")
     j = j.join(bridged, (j["account_number"] == bridged["bridged_account"]) & (j["event_dt"] == bridged["event_dt"]),
                "left").drop(bridged["event_dt"])
     j = j.withColumn("bb_movement", bb_movement())
