@@ -37,9 +37,3 @@ def quarter_end(col) -> Column:
     """Last day of the calendar quarter holding the date."""
     c = F.col(col) if isinstance(col, str) else col
     return F.last_day(F.add_months(F.trunc(c, "quarter"), 2))
-
-
-def week_end(col) -> Column:
-    """The Saturday ending the Sunday-to-Saturday week holding the date."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.next_day(F.date_sub(c, 1), "Sat")

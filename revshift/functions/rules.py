@@ -40,11 +40,6 @@ def first_match(rules: Sequence[Rule], otherwise=None) -> Column:
     return expr.otherwise(F.lit(otherwise)) if otherwise is not None else expr
 
 
-def in_set(col, codes: Sequence[str]) -> Column:
-    c = F.col(col) if isinstance(col, str) else col
-    return c.isin(*codes)
-
-
 def flag(cond: Column) -> Column:
     """1 when the condition holds, else 0 (null counts as 0)."""
     return F.when(cond, F.lit(1)).otherwise(F.lit(0))
@@ -81,9 +76,6 @@ def _tv_tests(sub_type: Column, name: Column, entitlement: Column, monthly: bool
         "cinema": s == "cinema",
         "sports": s == "sports",
         "uhd": s.like("%uhd%"),
-        # Kept from the monthly job's list: it compares lower-cased text with
-        # upper-case literals, so it can never be true.
-        "ad_skip": (s == "SOIP SKIP ADVERTS") & (F.lower(entitlement) == "Ad skipping"),
     }
 
 
@@ -107,8 +99,6 @@ def tv_sub_product(sub_type="sub_type", name="catalogue_product_name",
         ("Sports", t["sports"]),
         ("UHD", t["uhd"]),
     ]
-    if monthly:
-        rules.append(("Ad Skip", t["ad_skip"]))
     return first_match(rules)
 
 
@@ -130,8 +120,6 @@ def tv_product(sub_type="sub_type", name="catalogue_product_name",
         ("Sports", t["sports"]),
         ("UHD", t["uhd"]),
     ]
-    if monthly:
-        rules.append(("Ad Skip", t["ad_skip"]))
     return first_match(rules)
 
 

@@ -1,11 +1,9 @@
 """Top-ranked rows per group without sorting a whole group in one task.
 
-``QUALIFY row_number() OVER (PARTITION BY p ORDER BY o) = 1`` sorts every
-partition ``p`` in one task. When one key holds a large share of all rows
-(a commercial account with thousands of sites) that task gets the hot group.
-These operators express the same choice as aggregations, which Spark
-combines map-side before the shuffle, so every group sends at most one row
-per map task.
+When one key holds a large share of all rows (a commercial account with
+thousands of sites), a plain ranking sorts them all in one task. These
+operators drop losing rows before the shuffle: a filter on the first row
+number does so by itself, a rank with ties by an aggregation.
 
 Order keys are ``(column, descending)`` pairs. A descending key puts nulls
 last, an ascending key puts nulls first, as SQL does by default. Ascending
@@ -49,18 +47,20 @@ def _as_max_fields(df: DataFrame, order: Sequence[OrderKey]) -> list[Column]:
     return fields
 
 
+def _sort_keys(order: Sequence[OrderKey]) -> list[Column]:
+    return [F.col(c).desc_nulls_last() if desc else F.col(c).asc_nulls_first() for c, desc in order]
+
+
 def top_one(df: DataFrame, partition: Sequence[str], order: Sequence[OrderKey]) -> DataFrame:
     """One row per ``partition`` group: the first under ``order``.
 
     Rows that tie on every order key are told apart by all remaining columns,
-    so the choice is deterministic and repeatable after a task retry.
-    Equivalent to ``row_number() = 1`` with that complete ordering.
+    so the choice is deterministic and repeatable after a task retry. Spark
+    keeps one row of each group and task before the shuffle.
     """
-    part = list(partition)
-    rest = [c for c in df.columns if c not in part]
-    key = F.struct(*_as_max_fields(df, order), F.struct(*[F.col(c) for c in rest]).alias("_row"))
-    best = df.groupBy(*part).agg(F.max(key).alias("_best"))
-    return best.select(*[F.col(c) for c in part], *[F.col(f"_best._row.{c}").alias(c) for c in rest]).select(*df.columns)
+    rest = [(c, True) for c in df.columns if c not in {*partition, *(name for name, _ in order)}]
+    w = Window.partitionBy(*partition).orderBy(*_sort_keys([*order, *rest]))
+    return df.withColumn("_nth", F.row_number().over(w)).where(F.col("_nth") == 1).drop("_nth")
 
 
 def rank_one(df: DataFrame, partition: Sequence[str], order: Sequence[OrderKey]) -> DataFrame:
@@ -85,9 +85,6 @@ def rank_one(df: DataFrame, partition: Sequence[str], order: Sequence[OrderKey])
 def window_rank(df: DataFrame, partition: Sequence[str], order: Sequence[OrderKey],
                 name: str, fn: str = "row_number") -> DataFrame:
     """Add a ``row_number`` or ``rank`` column over a window (for small groups)."""
-    cols = []
-    for c, desc in order:
-        cols.append(F.col(c).desc_nulls_last() if desc else F.col(c).asc_nulls_first())
-    w = Window.partitionBy(*partition).orderBy(*cols)
+    w = Window.partitionBy(*partition).orderBy(*_sort_keys(order))
     f = F.row_number() if fn == "row_number" else F.rank()
     return df.withColumn(name, f.over(w))

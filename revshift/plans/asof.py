@@ -14,10 +14,9 @@ from pyspark.sql import functions as F
 
 from revshift.functions.dates import utc_date
 from revshift.functions.rules import BB_ACTIVE, TV_ACTIVE, flag, upper_in
-from revshift.operators.joins import broadcast_if_small
 from revshift.plans import inputs
 from revshift.plans.bb import BB_MONTHLY, bb_eligible_accounts, bridging_accounts, funded_offer_ids, rate_map
-from revshift.plans.spine import bb_spine, tv_spine
+from revshift.plans.spine import bb_spine_monthly, tv_spine, tv_spine_quarterly
 from revshift.plans.tv import CONTACT_COLUMNS, TV_MONTHLY, TV_QUARTERLY, tv_eligible_accounts
 from revshift.sources.schemas import ATTRIBUTE_COLUMNS
 from revshift.sources.tables import read_table
@@ -43,7 +42,7 @@ def tv_versions_as_of_quarterly(spark: SparkSession, source_dir: str, as_of=None
             "effective_to_dt": "timestamp", "status_code": "string", "sub_type": "string",
             "catalogue_product_price": DEC}
     matched = inputs.versions_at(sub, grid, closed=True).select(*SPINE_KEY, *cols)
-    return _with_unmatched(tv_spine(spark, source_dir, TV_QUARTERLY, as_of), matched, cols)
+    return _with_unmatched(tv_spine_quarterly(spark, source_dir, as_of), matched, cols)
 
 
 def tv_base_versions_as_of_monthly(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
@@ -90,13 +89,13 @@ def tv_offer_split_quarterly(spark: SparkSession, source_dir: str, as_of=None) -
 def bb_offer_split_monthly(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
     """Discounts live at each month end, split into TV-funded, in-contract and other offers."""
     offers = inputs.offers_at(spark, source_dir, BB_MONTHLY.grid(as_of))
-    return _offer_split(offers, broadcast_if_small(funded_offer_ids(spark, source_dir)))
+    return _offer_split(offers, funded_offer_ids(spark, source_dir))
 
 
 def account_sub_type_as_of_quarterly(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
     """Account sub-type of each quarterly TV spine row (null when no account version is in force)."""
     grid = TV_QUARTERLY.grid(as_of)
-    spine = tv_spine(spark, source_dir, TV_QUARTERLY, as_of)
+    spine = tv_spine_quarterly(spark, source_dir, as_of)
     acc = inputs.accounts_at(spark, source_dir, grid)
     matched = acc.join(spine.select(*SPINE_KEY), SPINE_KEY, "inner")
     return _with_unmatched(spine, matched, {"account_sub_type": "string"})
@@ -108,7 +107,7 @@ def bb_rate_as_of_monthly(spark: SparkSession, source_dir: str, as_of=None) -> D
     pairs = bb_eligible_accounts(spark, source_dir, BB_MONTHLY, as_of)
     v = inputs.read_bb_talk_versions(spark, source_dir).join(pairs, ["account_number", "portfolio_id"], "left_semi")
     rows = inputs.versions_at(v, grid, closed=True)
-    rm = broadcast_if_small(rate_map(spark, source_dir).withColumnRenamed("entitlement", "_m_entitlement"))
+    rm = rate_map(spark, source_dir).withColumnRenamed("entitlement", "_m_entitlement")
     rows = rows.join(rm, (F.col("entitlement") == F.col("_m_entitlement")) & (F.col("event_dt") == F.col("effective_month")),
                      "left")
     zero = F.lit(0).cast(DEC)
@@ -190,6 +189,6 @@ def tv_contact_enrich_monthly(spark: SparkSession, source_dir: str, as_of=None)
 
 def bb_customer_attrs_monthly(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
     """Monthly customer attributes on the monthly broadband spine."""
-    spine = bb_spine(spark, source_dir, BB_MONTHLY, as_of)
+    spine = bb_spine_monthly(spark, source_dir, as_of)
     attrs = read_table(spark, source_dir, "customer_monthly", ["account_number", "event_dt"] + ATTRIBUTE_COLUMNS)
     return spine.join(attrs, ["account_number", "event_dt"], "left").select(*SPINE_KEY, *ATTRIBUTE_COLUMNS)

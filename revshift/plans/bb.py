@@ -11,8 +11,8 @@ holdings:
 3. **Movement**: twenty ordered labels; the monthly job adds previous-year
    columns twelve rows back.
 
-Catalogue lookups (rate map, funded offers) are broadcast only behind a row
-count check; everything else joins on equal keys after the interval explode
+All joins are on equal keys after the interval explode; Spark broadcasts the
+catalogue lookups (rate map, funded offers) while they are small
 (see :mod:`revshift.operators.periods`). The product ranking keeps ties, so
 it runs as a combined max aggregation joined back on the group key and the
 winning tuple.
@@ -31,12 +31,12 @@ from revshift.functions.rules import (
     BB_ACTIVE, BB_CHURNED, bb_movement, bb_product, bb_rack_rate, flag, upper_in,
 )
 from revshift.operators.dedupe import rank_one, window_rank
-from revshift.operators.joins import broadcast_if_small
 from revshift.operators.lookback import add_lags
 from revshift.operators.periods import PeriodGrid
 from revshift.plans import inputs
 from revshift.plans.stages import stage
 from revshift.sources.schemas import ATTRIBUTE_COLUMNS
+from revshift.sources.shared import saved
 from revshift.sources.tables import read_table
 
 DEC = "decimal(18,2)"
@@ -74,10 +74,10 @@ def funded_offer_ids(spark: SparkSession, source_dir: str) -> DataFrame:
             .select(F.col("offer_id").cast("string").alias("funded_id")).distinct())
 
 
-def bb_offer_sums(spark: SparkSession, source_dir: str, grid: PeriodGrid) -> DataFrame:
+def bb_offer_sums(spark: SparkSession, source_dir: str, grid: PeriodGrid, subscriptions: DataFrame) -> DataFrame:
     """Per holding and period end: TV-funded, in-contract and other discounts."""
-    offers = inputs.offers_at(spark, source_dir, grid)
-    funded = broadcast_if_small(funded_offer_ids(spark, source_dir))
+    offers = inputs.offers_at(spark, source_dir, grid, subscriptions)
+    funded = funded_offer_ids(spark, source_dir)
     offers = offers.join(funded, offers["offer_detail_id"] == funded["funded_id"], "left")
     zero = F.lit(0).cast(DEC)
     is_funded = F.col("funded_id").isNotNull()
@@ -102,9 +102,11 @@ def bb_holdings(spark: SparkSession, source_dir: str, opts: BbOptions, as_of=Non
     eligible = inputs.eligible_pairs(inputs.bb_spine_test(bb), opts.grid(as_of), closed=True)
     if accounts is not None:
         eligible = eligible.join(accounts, ["account_number"], "left_semi")
+    eligible = saved(eligible)
     grid = opts.grid(as_of) if holdings_from is None else PeriodGrid.of(opts.grain, holdings_from, as_of)
     versions = inputs.read_bb_talk_versions(spark, source_dir).join(
         eligible, ["account_number", "portfolio_id"], "left_semi")
+    subscriptions = saved(versions.select("subscription_id").distinct())
     rows = inputs.versions_at(versions, grid, closed=True, with_period_start=True)
 
     active = upper_in("status_code", BB_ACTIVE)
@@ -115,12 +117,12 @@ def bb_holdings(spark: SparkSession, source_dir: str, opts: BbOptions, as_of=Non
         bb_product().alias("product"), bb_rack_rate().alias("rack_rate"), active.alias("_active"),
         F.last_day("event_dt").alias("_rate_month"),
     )
-    rm = broadcast_if_small(rate_map(spark, source_dir).withColumnRenamed("entitlement", "_m_entitlement"))
+    rm = rate_map(spark, source_dir).withColumnRenamed("entitlement", "_m_entitlement")
     rows = rows.join(rm, (F.col("entitlement") == F.col("_m_entitlement"))
                      & (F.col("_rate_month") == F.col("effective_month")), "left").drop(
         "_m_entitlement", "effective_month", "_rate_month")
-    rows = rows.join(inputs.contracts_at(spark, source_dir, grid), ["subscription_id", "event_dt"], "left")
-    rows = rows.join(inputs.accounts_at(spark, source_dir, grid), ["account_number", "portfolio_id", "event_dt"], "left")
+    rows = rows.join(inputs.contracts_at(spark, source_dir, grid, subscriptions), ["subscription_id", "event_dt"], "left")
+    rows = rows.join(inputs.accounts_at(spark, source_dir, grid, eligible), ["account_number", "portfolio_id", "event_dt"], "left")
     if opts.monthly:
         attrs = read_table(spark, source_dir, "customer_monthly", ["account_number", "event_dt"] + ATTRIBUTE_COLUMNS)
         rows = rows.join(attrs, ["account_number", "event_dt"], "left")
@@ -143,7 +145,7 @@ def bb_holdings(spark: SparkSession, source_dir: str, opts: BbOptions, as_of=Non
              "product", "contract_created_dt", "contract_start_date", "contract_end_date", "in_contract_flag",
              "active_flag", "rack_rate"]
     grouped = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_mult"))
-    grouped = grouped.join(bb_offer_sums(spark, source_dir, grid),
+    grouped = grouped.join(bb_offer_sums(spark, source_dir, grid, subscriptions),
                            ["account_number", "portfolio_id", "subscription_id", "event_dt"], "left")
     zero = F.lit(0).cast(DEC)
     is_active = F.col("active_flag") == 1

@@ -22,6 +22,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revshift.sources.shared import shared_dir
 from revshift.sources.tables import SUBSCRIPTION_TABLES, read_table
 
 STATE_COLUMNS = ["source", "subscription_id", "account_number", "portfolio_id", "effective_from_dt",
@@ -47,9 +48,15 @@ def tagged_versions(spark: SparkSession, source_dir: str) -> DataFrame:
     return out
 
 
-def subscription_current_state(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
-    """Latest version of every subscription across TV, broadband and talk."""
-    return latest_versions(tagged_versions(spark, source_dir))
+def subscription_current_state(spark: SparkSession, source_dir: str, as_of=None, state_dir: str | None = None) -> DataFrame:
+    """Latest version of every subscription across TV, broadband and talk.
+
+    The source rows are merged into the table at ``state_dir``, which is then
+    returned; a new one in the session's shared folder if none is given.
+    """
+    state_dir = state_dir or f"{shared_dir(spark)}/current-state-{uuid.uuid4().hex}"
+    merge_state(spark, state_dir, tagged_versions(spark, source_dir))
+    return read_state(spark, state_dir)
 
 
 # ------------------------------------------------------------ snapshot table

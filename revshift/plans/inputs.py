@@ -99,19 +99,21 @@ def contracts_at(spark: SparkSession, source_dir: str, grid: PeriodGrid, subscri
         F.col("created_dt").alias("c_created"), "c_start", "c_end")
 
 
-def offers_at(spark: SparkSession, source_dir: str, grid: PeriodGrid, pairs: DataFrame | None = None) -> DataFrame:
+def offers_at(spark: SparkSession, source_dir: str, grid: PeriodGrid, subscriptions: DataFrame | None = None) -> DataFrame:
     """Live discounts at each grid end, each as a negative amount ``v``.
 
     Price-protection offers, offers of unknown type and inactive offers are
-    left out; ``v = round(-coalesce(discount_value, 0), 2)``.
+    left out; ``v = round(-coalesce(discount_value, 0), 2)``. ``subscriptions``
+    (one column, subscription_id) keeps only their offers. Unlike an account,
+    a subscription never has a large share of all offers.
     """
     of = read_table(spark, source_dir, "offer_history", [
         "account_number", "portfolio_id", "subscription_id", "offer_detail_id",
         "effective_from_dt", "effective_to_dt", "discount_type", "active_flag",
         "in_contract_offer_flag", "discount_value"])
     of = of.where((F.col("discount_type") != "PRICE PROTECTION") & F.col("active_flag"))
-    if pairs is not None:
-        of = of.join(pairs, ["account_number", "portfolio_id"], "left_semi")
+    if subscriptions is not None:
+        of = of.join(subscriptions, ["subscription_id"], "left_semi")
     of = of.withColumn("v", F.round(-F.coalesce(F.col("discount_value"), F.lit(0).cast("decimal(18,2)")), 2))
     out = grid.cover(of, utc_date("effective_from_dt"), utc_date("effective_to_dt"), closed=False)
     return out.select("account_number", "portfolio_id", "subscription_id", "event_dt",

@@ -1,9 +1,10 @@
 """The five revenue-change jobs as written tables.
 
-Each job writes two tables, replaced on every run: the base table (priced,
-deduplicated holdings) and the revenue-change table read by finance. Both
-are Parquet folders partitioned by ``event_dt``; the base table is written
-once and read back for the later stages, so it is computed once.
+Each job writes two tables, replaced whole on every run: the base table
+(priced, deduplicated holdings) and the revenue-change table read by finance.
+The base table is written once and read back for the later stages. A job stops
+before any write when a source column is missing or mistyped, and writes the
+subscription versions that it ignores to a table of their own.
 """
 
 from __future__ import annotations
@@ -14,8 +15,10 @@ from typing import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from revshift.plans import bb, tv
-from revshift.plans.refresh import read_months, write_months
-from revshift.plans.stages import stage
+from revshift.plans.quality import write_quarantine
+from revshift.plans.refresh import read_months
+from revshift.sources.schemas import require_sources
+from revshift.sources.versioned import write_version
 
 
 @dataclass(frozen=True)
@@ -50,7 +53,9 @@ JOBS = {
 def run_job(spark: SparkSession, source_dir: str, tables_dir: str, job: str, as_of=None) -> dict[str, DataFrame]:
     """Rebuild one job's two tables under ``tables_dir``; returns them as read back."""
     spec = JOBS[job]
-    base = stage(spec.base(spark, source_dir, as_of), spec.base_table)
-    write_months(base, tables_dir, spec.base_table)
-    write_months(spec.change(spark, source_dir, base), tables_dir, spec.change_table)
+    require_sources(spark, source_dir)
+    write_quarantine(spark, source_dir, tables_dir)
+    write_version(spec.base(spark, source_dir, as_of), f"{tables_dir}/{spec.base_table}", build=True)
+    base = read_months(spark, tables_dir, spec.base_table)
+    write_version(spec.change(spark, source_dir, base), f"{tables_dir}/{spec.change_table}", build=True)
     return {name: read_months(spark, tables_dir, name) for name in (spec.base_table, spec.change_table)}

@@ -21,8 +21,8 @@ agreements, offers and account versions are exploded onto the grid ends they
 cover and joined on equal keys. Offers are aggregated per holding before
 they meet the holdings; the repeat factor the joins would have produced is
 restored exactly by a row count. The top-1 choice per (account, date,
-product, sub-product) runs as a map-side-combined ``max(struct)``, so one
-commercial account with thousands of sites never lands in one sort.
+product, sub-product) drops losing rows before the shuffle, so one commercial
+account with thousands of sites never lands in one sort.
 """
 
 from __future__ import annotations
@@ -43,6 +43,7 @@ from revshift.operators.periods import PeriodGrid
 from revshift.plans import inputs
 from revshift.plans.stages import stage
 from revshift.sources.schemas import COUNTER_COLUMNS, ROUTE_COLUMNS
+from revshift.sources.shared import saved
 from revshift.sources.tables import read_table
 
 DEC = "decimal(18,2)"
@@ -100,11 +101,9 @@ def tv_holdings(spark: SparkSession, source_dir: str, opts: TvOptions, as_of=Non
     group-by over repeated rows gives.
     """
     sub = inputs.read_versions(spark, source_dir, "subscription_tv", with_account_type=True)
-    eligible = inputs.eligible_pairs(inputs.tv_spine_test(sub), opts.grid(as_of), opts.closed)
+    eligible = saved(inputs.eligible_pairs(inputs.tv_spine_test(sub), opts.grid(as_of), opts.closed))
     grid = opts.grid(as_of) if holdings_from is None else PeriodGrid.of(opts.grain, holdings_from, as_of)
-    versions = sub.join(eligible, ["account_number", "portfolio_id"], "left_semi")
-    if opts.monthly:
-        versions = inputs.tv_spine_test(versions)
+    versions = inputs.tv_spine_test(sub) if opts.monthly else sub
 
     # A null status is not active (and must not drop the row when splitting).
     active = F.coalesce(upper_in("status_code", TV_ACTIVE), F.lit(False))
@@ -125,20 +124,20 @@ def tv_holdings(spark: SparkSession, source_dir: str, opts: TvOptions, as_of=Non
         v = v.groupBy(*vkeys).agg(F.count(F.lit(1)).alias("_mv"), F.sum("_rack").alias("_rack"))
     else:
         v = v.groupBy(*vkeys, "_rack").agg(F.count(F.lit(1)).alias("_mv"))
+    # Only after the aggregation: nothing then needs an account's rows in one task, and Spark can split a large one.
+    v = v.join(eligible, ["account_number", "portfolio_id"], "left_semi")
     rows = inputs.versions_at(v, grid, opts.closed)
 
     # Agreements: distinct by what the holding keeps of them. An inactive
-    # holding keeps only the creation stamp, so its agreements are counted
-    # by that stamp alone.
-    subs = versions.select("subscription_id").distinct()
+    # holding keeps only the creation stamp, so it meets one agreement of each.
+    subs = saved(v.select("subscription_id").distinct())
     contracts = inputs.contracts_at(spark, source_dir, grid, subscriptions=subs)
-    c_full = contracts.groupBy("subscription_id", "event_dt", "c_created", "c_start", "c_end").agg(
+    contracts = contracts.groupBy("subscription_id", "event_dt", "c_created", "c_start", "c_end").agg(
         F.count(F.lit(1)).alias("_mc"))
-    c_created = c_full.groupBy("subscription_id", "event_dt", "c_created").agg(F.sum("_mc").alias("_mc"))
-    act_rows = rows.where(F.col("_active")).join(c_full, ["subscription_id", "event_dt"], "left")
-    ina_rows = rows.where(~F.col("_active")).join(c_created, ["subscription_id", "event_dt"], "left") \
-        .withColumn("c_start", F.lit(None).cast("date")).withColumn("c_end", F.lit(None).cast("date"))
-    rows = act_rows.unionByName(ina_rows)
+    same_stamp = Window.partitionBy("subscription_id", "event_dt", "c_created").orderBy("c_start", "c_end")
+    contracts = contracts.withColumn("_nth", F.row_number().over(same_stamp))
+    rows = rows.join(contracts, ["subscription_id", "event_dt"], "left").where(
+        F.col("_active") | F.col("_nth").isNull() | (F.col("_nth") == 1))
 
     accounts = inputs.accounts_at(spark, source_dir, grid, pairs=eligible)
     accounts = accounts.groupBy("account_number", "portfolio_id", "event_dt", "account_sub_type").agg(
@@ -155,14 +154,14 @@ def tv_holdings(spark: SparkSession, source_dir: str, opts: TvOptions, as_of=Non
     rows = rows.select(
         "*",
         F.col("c_created").alias("contract_created_dt"),
-        F.col("c_start").alias("contract_start_date"),
-        F.col("c_end").alias("contract_end_date"),
+        F.when(a, F.col("c_start")).alias("contract_start_date"),
+        F.when(a, F.col("c_end")).alias("contract_end_date"),
         flag(F.col("_mc").isNotNull() & a).alias("in_contract_flag"),
         flag(a).alias("active_flag"),
         mult.alias("_mult"),
     )
 
-    offers = inputs.offers_at(spark, source_dir, grid, pairs=eligible)
+    offers = inputs.offers_at(spark, source_dir, grid, subscriptions=subs)
     ic = F.col("in_contract_offer_flag") == F.lit(True)
     offer_sums = offers.groupBy("account_number", "portfolio_id", "subscription_id", "event_dt").agg(
         F.sum(F.when(ic, F.col("v")).otherwise(zero)).alias("_ic"),
@@ -199,8 +198,7 @@ def _dedupe(holdings: DataFrame) -> DataFrame:
     """One holding per (account, date, product, sub-product) and per (account, date, subscription).
 
     Both choices are made on the same rows; a holding is kept only when it
-    wins both. The subscription choice runs as a window over small groups,
-    the product choice as a combined aggregation.
+    wins both.
     """
     cols = holdings.columns
     tail_rest = [(c, True) for c in cols if c not in {k for k, _ in _VERSION_ORDER + _CONTRACT_ORDER + _TAIL}
@@ -302,11 +300,9 @@ def tv_revenue_change_from_base(base: DataFrame, opts: TvOptions) -> DataFrame:
                                           "software_offer", "net_revenue", "contract_end_date"]}
     if opts.monthly:
         prod_lags.update({f"prev_{c}": c for c in CONTACT_COLUMNS})
-    look_prod = add_lags(facts, ["account_number", "product"], prod_lags)
+    products = add_lags(facts, ["account_number", "product"], prod_lags)
     if opts.monthly:
-        look_prod = add_lags(look_prod, ["portfolio_id"], {"prev_net_revenue_portfolio": "net_revenue"})
-    look_prod = look_prod.select("account_number", "portfolio_id", "event_dt", "product",
-                                 *[c for c in look_prod.columns if c.startswith("prev_")])
+        products = add_lags(products, ["portfolio_id"], {"prev_net_revenue_portfolio": "net_revenue"})
 
     acc = state.join(port, ["portfolio_id", "event_dt"], "left")
     acc_lags = {"prev_tv_bundle_category": "tv_bundle_category", "prev_tv_in_contract_flag": "tv_in_contract_flag"}
@@ -322,15 +318,11 @@ def tv_revenue_change_from_base(base: DataFrame, opts: TvOptions) -> DataFrame:
         port_lags["prev_tv_bundle_category_portfolio"] = "tv_bundle_category_portfolio"
     port_lags.update({"prev_tv_soip_flag": "tv_soip_flag", "prev_tv_any_active_flag": "tv_any_active_flag"})
     look_acc = add_lags(look_acc, ["portfolio_id"], port_lags)
-    look_acc = look_acc.select("account_number", "portfolio_id", "event_dt",
-                               *[c for c in look_acc.columns if c.startswith("prev_")])
-
-    j = (
-        facts.join(state.drop("account_type"), ["account_number", "portfolio_id", "event_dt"], "left")
-        .join(port, ["portfolio_id", "event_dt"], "left")
-        .join(look_prod, ["account_number", "portfolio_id", "event_dt", "product"], "left")
-        .join(look_acc, ["account_number", "portfolio_id", "event_dt"], "left")
-    )
+    # Accounts without a base pack still have their portfolio's state.
+    look_acc = look_acc.drop("account_type", *[c for c in port.columns if c not in ("portfolio_id", "event_dt")])
+
+    j = (products.join(look_acc, ["account_number", "portfolio_id", "event_dt"], "left")
+         .join(port, ["portfolio_id", "event_dt"], "left"))
     # Report window and live rows, read on the raw flags; the account totals
     # below are taken after this filter.
     j = j.where(((F.col("tv_active_flag") == 1) | (F.col("prev_tv_active_flag") == 1))

@@ -6,7 +6,10 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from revshift.plans import bb, refresh, tv
+from revshift.plans import bb, inputs, refresh, tv
+from revshift.plans.jobs import run_job
+from revshift.plans.quality import zero_length_versions
+from revshift.sources.versioned import read_versions
 from tests.compare import rows_spark
 
 SCALES = ["sf0.001", "odd"]
@@ -44,6 +47,58 @@ def test_refresh_catches_up_two_months(spark, data_root, scale):
             assert got == want, (name, month)
 
 
+def test_account_gaining_a_portfolio_changes_earlier_months(spark, data_root):
+    """Every stored month then equals a full rebuild, the earlier ones too."""
+    source, changed = _source(data_root, "sf0.001"), tempfile.mkdtemp(prefix="revshift-test-source-")
+    for file in os.listdir(source):
+        if file != "subscription_broadband.parquet":
+            os.symlink(os.path.join(source, file), os.path.join(changed, file))
+    lines = spark.read.parquet(os.path.join(source, "subscription_broadband.parquet"))
+    long_held = inputs.bb_spine_test(lines).where("effective_from_dt < '2025-01-01' and effective_to_dt > '2027-01-01'")
+    # Made up for the test: a second line, pending since 2025 and active from December 2026.
+    second = long_held.orderBy("account_number", "subscription_id").limit(1).withColumns({"portfolio_id": F.lit("second"), "subscription_id": F.lit("second")})
+    start, middle = F.lit("2025-02-03").cast("timestamp"), F.lit("2026-12-10").cast("timestamp")
+    pending = second.withColumns({"effective_from_dt": start, "effective_to_dt": middle, "status_code": F.lit("PENDING")})
+    lines.unionByName(pending).unionByName(second.withColumn("effective_from_dt", middle)).write.parquet(os.path.join(changed, "subscription_broadband.parquet"))
+
+    tables, rebuilt = (tempfile.mkdtemp(prefix="revshift-test-tables-") for _ in range(2))
+    refresh.build_monthly_tables(spark, changed, tables, "2026-11-30")
+    before = refresh.read_months(spark, tables, refresh.BB_BASE)
+    refresh.refresh_monthly_tables(spark, changed, tables, "2026-12-31")
+    refresh.build_monthly_tables(spark, changed, rebuilt, "2026-12-31")
+    for name in refresh.MONTHLY_TABLES:
+        want = refresh.read_months(spark, rebuilt, name)
+        got = refresh.read_months(spark, tables, name).select(*want.columns)
+        assert want.exceptAll(got).count() == got.exceptAll(want).count() == 0, name
+    account = second.first().account_number
+    at = (F.col("account_number") == account) & (F.col("event_dt") == "2025-06-30")
+    assert before.where(at).where("portfolio_id = 'second'").count() == 0
+    assert refresh.read_months(spark, tables, refresh.BB_BASE).where(at).exceptAll(before.where(at)).count() > 0
+
+
+def test_rebuild_leaves_no_later_period(spark, data_root):
+    source, tables = _source(data_root, "odd"), tempfile.mkdtemp(prefix="revshift-test-tables-")
+    for day in ("2026-12-31", "2026-09-30"):
+        out = run_job(spark, source, tables, "bb_quarterly", day)
+    assert all(str(t.agg(F.max("event_dt")).first()[0]) == "2026-09-30" for t in out.values())
+    ignored = read_versions(spark, tables + "/quarantined_versions").drop("event_dt")
+    want = zero_length_versions(spark, source)
+    assert want.count() == ignored.count() > 0 and want.exceptAll(ignored.select(want.columns)).count() == 0
+
+
+def test_a_missing_source_column_stops_before_any_write(spark, data_root):
+    source, broken = _source(data_root, "odd"), tempfile.mkdtemp(prefix="revshift-test-source-")
+    for file in os.listdir(source):
+        if file != "agreement_item.parquet":
+            os.symlink(os.path.join(source, file), os.path.join(broken, file))
+    spark.read.parquet(os.path.join(source, "agreement_item.parquet")).drop("start_dt").write.parquet(os.path.join(broken, "agreement_item.parquet"))
+    tables = tempfile.mkdtemp(prefix="revshift-test-tables-")
+    for write in (lambda: run_job(spark, broken, tables, "tv_monthly"), lambda: refresh.build_monthly_tables(spark, broken, tables)):
+        with pytest.raises(ValueError, match="agreement_item.start_dt"):
+            write()
+    assert os.listdir(tables) == []
+
+
 def test_repeated_month_keeps_one_copy(spark, data_root):
     source = _source(data_root, "odd")
     tables = tempfile.mkdtemp(prefix="revshift-test-tables-")
@@ -56,8 +111,6 @@ def test_repeated_month_keeps_one_copy(spark, data_root):
 
 
 def test_written_job_tables_read_back_whole(spark, data_root):
-    from revshift.plans.jobs import run_job
-
     source = _source(data_root, "odd")
     tables = tempfile.mkdtemp(prefix="revshift-test-tables-")
     out = run_job(spark, source, tables, "bb_quarterly", "2026-12-31")
