@@ -57,19 +57,29 @@ def pack_pieces(pieces: DataFrame, groups: int, id_column: str = "doc_id", windo
     itself: the longest piece first, always into the fullest window that still
     has room. Windows are filled without gaps from offset 0.
     """
-    dealt = pieces.withColumn("sequence_id", F.pmod(F.xxhash64(id_column, "start", "length"), F.lit(groups)))
+    dealt = dealt_pieces(pieces, groups, id_column)
 
     def pack(rows: pa.Table) -> pa.Table:
-        # Equal pieces are interchangeable, so this order makes a rerun give the same windows.
-        rows = rows.sort_by([("length", "descending"), (id_column, "ascending"), ("start", "ascending")])
-        windows, offsets = best_fit(rows.column("length").to_pylist(), window)
-        first = rows.column("sequence_id")[0].as_py() << 32
-        at = rows.schema.get_field_index("sequence_id")
-        return rows.set_column(at, "sequence_id", pa.array(np.array(windows) + first, pa.int64())).append_column("offset", pa.array(offsets, pa.int64()))
+        return packed_group(rows, id_column, window)
 
     return dealt.groupBy("sequence_id").applyInArrow(pack, StructType([*dealt.schema.fields]).add("offset", LongType()))
 
 
+def dealt_pieces(pieces: DataFrame, groups: int, id_column: str) -> DataFrame:
+    """Pieces with the group that each falls to in ``sequence_id``."""
+    return pieces.withColumn("sequence_id", F.pmod(F.xxhash64(id_column, "start", "length"), F.lit(groups)))
+
+
+def packed_group(rows: pa.Table, id_column: str, window: int) -> pa.Table:
+    """Pack the pieces of one group: its number fills the upper half of ``sequence_id``, the window's number there the lower."""
+    # Equal pieces are interchangeable, so this order makes a rerun give the same windows.
+    rows = rows.sort_by([("length", "descending"), (id_column, "ascending"), ("start", "ascending")])
+    windows, offsets = best_fit(rows.column("length").to_pylist(), window)
+    first = rows.column("sequence_id")[0].as_py() << 32
+    at = rows.schema.get_field_index("sequence_id")
+    return rows.set_column(at, "sequence_id", pa.array(np.array(windows) + first, pa.int64())).append_column("offset", pa.array(offsets, pa.int64()))
+
+
 def best_fit(lengths: list[int], window: int) -> tuple[list[int], list[int]]:
     """Window and offset of each piece, in the order given.
 

@@ -7,55 +7,71 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from revshift.llm.packing import WINDOW, cut_documents, group_count, pack_pieces
+from revshift.llm.packing import WINDOW, cut_documents, dealt_pieces, group_count, packed_group
 from revshift.llm.text import mixed
 from revshift.llm.tokens import tokenizer_spec
 from revshift.sources.shared import saved
 from revshift.sources.tables import read_table
 
-#: Windows of a shard: 16 MB at 2,048 tokens of four bytes. A task puts whole shards together in memory.
-SHARD_WINDOWS = 2048
+#: Windows of a shard: 8 MB at 2,048 tokens of four bytes.
+SHARD_WINDOWS = 1024
 #: Id that fills a window up.
 PADDING_ID = 0
 
 
-def ordered_windows(pieces: DataFrame, key: int = 1, id_column: str = "doc_id", window: int = WINDOW, shard_windows: int = SHARD_WINDOWS) -> DataFrame:
-    """Give every packed window its place in training, and put its ids together.
+def ordered_windows(pieces: DataFrame, groups: int, key: int = 1, id_column: str = "doc_id", window: int = WINDOW, shard_windows: int = SHARD_WINDOWS) -> DataFrame:
+    """Pack pieces into windows, and give every window its place in training.
 
-    ``pieces`` are those of ``pack_pieces`` with their ``ids``. Returns for each
-    window: ``slot`` (its place in the whole order, from 0 without gaps),
-    ``shard`` and ``position`` (its place there), ``doc_ids`` (the pieces'
-    documents in their order), ``length`` (without padding) and ``tokens``
-    (``window`` unsigned little-endian 32-bit ids, padded). So window p of a
-    shard begins at byte p x 4 x ``window``, and a reader can go on from any
-    slot. Without pieces there are no windows. Pieces without an id leave a null
-    in ``doc_ids``.
+    ``pieces`` are those of ``cut_documents``, packed in ``groups`` groups as
+    ``pack_pieces`` does. Returns for each window: ``slot`` (its place in the
+    whole order, from 0 without gaps), ``shard`` and ``position`` (its place
+    there), ``doc_ids`` (the pieces' documents in their order), ``length``
+    (without padding) and ``tokens`` (``window`` unsigned little-endian 32-bit
+    ids, padded). So window p of a shard begins at byte p x 4 x ``window``, and a
+    reader can go on from any slot. Written, each file holds whole shards that
+    follow one another. Without pieces there are no windows. Pieces without an
+    id leave a null in ``doc_ids``.
 
     Windows are numbered through, group by group. A permutation under ``key``
     turns numbers into slots without a sort, and a rerun gives the same ones.
     """
-    pieces = saved(pieces)
-    group = F.shiftright("sequence_id", 32)
-    groups = pieces.groupBy(group.alias("group")).agg((F.max("sequence_id").bitwiseAND(2**32 - 1) + 1).alias("windows"))
+    kind = pieces.schema[id_column].dataType.simpleString()
+
+    def fill(rows: pa.Table) -> pa.Table:
+        return filled_windows(packed_group(rows, id_column, window), id_column, window)
+
+    dealt = dealt_pieces(pieces.select(id_column, "start", "length", "ids"), groups, id_column)
+    windows = saved(dealt.groupBy("sequence_id").applyInArrow(fill, f"group long, number long, doc_ids array<{kind}>, length long, tokens binary"))
     # One row for each group of thousands of pieces, so one task can sum them up.
     before = F.sum("windows").over(Window.orderBy("group").rowsBetween(Window.unboundedPreceding, -1))
-    groups = saved(groups.select("group", "windows", F.coalesce(before, F.lit(0)).alias("before")))
-    total = groups.agg(F.sum("windows")).first()[0] or 0
+    counts = windows.groupBy("group").agg(F.count("*").alias("windows"))
+    counts = saved(counts.select("group", "windows", F.coalesce(before, F.lit(0)).alias("before")))
+    total = counts.agg(F.sum("windows")).first()[0] or 0
 
     @F.arrow_udf("long")
     def slot(numbers: pa.Array) -> pa.Array:
         return pa.array(permuted(numbers.to_numpy(zero_copy_only=False), total, key))
 
-    placed = (pieces.join(groups, group == F.col("group"))
-              .select(slot(F.col("before") + F.col("sequence_id").bitwiseAND(2**32 - 1)).alias("slot"), F.col(id_column).alias("doc"), "offset", "length", "ids")
-              .withColumn("shard", F.expr(f"slot div {shard_windows}")))
-    # All windows of a shard meet in one task, which then holds them in their order.
-    parts = F.sort_array(F.collect_list(F.struct("offset", "length", F.hex("ids").alias("ids"), "doc")))
-    whole = placed.repartition("shard").groupBy("shard", "slot").agg(parts.alias("parts"), F.sum("length").alias("length"))
-    padding = np.array([PADDING_ID], "<u4").tobytes().hex()
-    tokens = F.unhex(F.rpad(F.array_join("parts.ids", ""), 8 * window, padding))
-    return whole.select("slot", "shard", (F.col("slot") % shard_windows).alias("position"), F.col("parts.doc").alias("doc_ids"), "length",
-                        tokens.alias("tokens")).sortWithinPartitions("slot")
+    placed = windows.join(counts, "group").withColumn("slot", slot(F.col("before") + F.col("number")))
+    return (placed.select("slot", F.expr(f"slot div {shard_windows}").alias("shard"), (F.col("slot") % shard_windows).alias("position"), "doc_ids", "length", "tokens")
+            .repartitionByRange("shard").sortWithinPartitions("slot"))
+
+
+def filled_windows(rows: pa.Table, id_column: str, window: int) -> pa.Table:
+    """Put the packed pieces of one group together, a row for each window."""
+    rows = rows.sort_by([("sequence_id", "ascending"), ("offset", "ascending")]).combine_chunks()
+    sequence, offset, length = (rows.column(c).to_numpy() for c in ("sequence_id", "offset", "length"))
+    number = sequence & (2**32 - 1)
+    count = int(number[-1]) + 1
+    # Pieces follow one another without gaps, so a window's ids lie in one run.
+    ids = np.frombuffer(b"".join(rows.column("ids").to_pylist()), "<u4")
+    sizes = np.bincount(number, length, count).astype(np.int64)
+    tokens = np.full((count, window), PADDING_ID, "<u4")
+    tokens[np.arange(window) < sizes[:, None]] = ids
+    firsts = np.append(np.flatnonzero(offset == 0), len(rows)).astype(np.int32)
+    return pa.table({
+        "group": np.full(count, sequence[0] >> 32), "number": np.arange(count), "doc_ids": pa.ListArray.from_arrays(firsts, rows.column(id_column).combine_chunks()),
+        "length": sizes, "tokens": pa.array([row.tobytes() for row in tokens], pa.binary())})
 
 
 def permuted(numbers: np.ndarray, size: int, key: int, rounds: int = 4) -> np.ndarray:
@@ -80,5 +96,4 @@ def permuted(numbers: np.ndarray, size: int, key: int, rounds: int = 4) -> np.nd
 def documents_in_training_order(spark: SparkSession, source_dir: str) -> DataFrame:
     """All ``documents`` as windows of token ids in their order of training."""
     documents = read_table(spark, source_dir, "documents", ["doc_id", "text"])
-    pieces = cut_documents(documents, tokenizer_spec("word_bpe_49k.json"))
-    return ordered_windows(pack_pieces(pieces, group_count(documents)))
+    return ordered_windows(cut_documents(documents, tokenizer_spec("word_bpe_49k.json")), group_count(documents))

@@ -17,14 +17,14 @@ def test_every_slot_is_taken_once(size):
 
 def test_windows_give_back_all_ids(spark):
     rows = [(i, "some words and more " * (i % 40)) for i in range(200)] + [(None, None), (3, "again"), (3, "again")]
-    pieces = pack_pieces(cut_documents(spark.createDataFrame(rows, "doc_id long, text string"), tokenizer_spec("word_bpe_49k.json"), window=32), 3, window=32)
-    got = ordered_windows(pieces, window=32, shard_windows=10).collect()
-    assert sorted(r.slot for r in got) == list(range(len(got)))
+    cut = cut_documents(spark.createDataFrame(rows, "doc_id long, text string"), tokenizer_spec("word_bpe_49k.json"), window=32)
+    got = ordered_windows(cut, 3, window=32, shard_windows=10).collect()
+    assert [r.slot for r in got] == list(range(len(got)))
     assert all(r.slot == 10 * r.shard + r.position and len(r.tokens) == 4 * 32 for r in got)
     want = {}
-    for p in pieces.collect():
+    for p in pack_pieces(cut, 3, window=32).collect():
         want.setdefault(p.sequence_id, []).append((p.offset, bytes(p.ids), p.doc_id))
     whole = sorted((b"".join(x[1] for x in sorted(w, key=lambda x: x[0])), str([x[2] for x in sorted(w, key=lambda x: x[0])])) for w in want.values())
     assert sorted((bytes(r.tokens[:4 * r.length]), str(r.doc_ids)) for r in got) == whole
     assert all(set(r.tokens[4 * r.length:]) <= {0} for r in got)
-    assert ordered_windows(pieces.limit(0)).count() == 0
+    assert ordered_windows(cut.limit(0), 1).count() == 0
