@@ -31,25 +31,30 @@ def cut_documents(documents: DataFrame, spec: str, id_column: str = "doc_id", te
     """
     shared = documents.sparkSession.sparkContext.broadcast(spec)
     kind = documents.schema[id_column].dataType.simpleString()
-    end = np.array([END_ID], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, ids, bounds in token_parts(batches, shared.value):
-            rows, starts, pieces, sizes = [], [], [], np.diff(bounds) + 1
-            for row in range(len(part)):
-                whole = ids[bounds[row]:bounds[row + 1]].astype("<u4").tobytes() + end
-                for start in range(0, int(sizes[row]), window):
-                    rows.append(row)
-                    starts.append(start)
-                    pieces.append(whole[4 * start:4 * (start + window)])
-            yield pa.record_batch({
-                "id": part.column("id").take(pa.array(rows, pa.int64())), "start": pa.array(starts, pa.int64()),
-                "length": pa.array([len(x) // 4 for x in pieces], pa.int64()), "ids": pa.array(pieces, pa.binary()), "doc_tokens": pa.array(sizes[rows], pa.int64())})
+        return cut_texts(batches, shared.value, window)
 
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     return texts.mapInArrow(cut, f"id {kind}, start long, length long, ids binary, doc_tokens long").withColumnRenamed("id", id_column)
 
 
+def cut_texts(batches: Iterator[pa.RecordBatch], spec: str, window: int) -> Iterator[pa.RecordBatch]:
+    """Pieces of the batches' ``text`` with their ``id``, as ``cut_documents`` returns them."""
+    end = np.array([END_ID], "<u4").tobytes()
+    for part, ids, bounds in token_parts(batches, spec):
+        rows, starts, pieces, sizes = [], [], [], np.diff(bounds) + 1
+        for row in range(len(part)):
+            whole = ids[bounds[row]:bounds[row + 1]].astype("<u4").tobytes() + end
+            for start in range(0, int(sizes[row]), window):
+                rows.append(row)
+                starts.append(start)
+                pieces.append(whole[4 * start:4 * (start + window)])
+        yield pa.record_batch({
+            "id": part.column("id").take(pa.array(rows, pa.int64())), "start": pa.array(starts, pa.int64()),
+            "length": pa.array([len(x) // 4 for x in pieces], pa.int64()), "ids": pa.array(pieces, pa.binary()), "doc_tokens": pa.array(sizes[rows], pa.int64())})
+
+
 def pack_pieces(pieces: DataFrame, groups: int, id_column: str = "doc_id", window: int = WINDOW) -> DataFrame:
     """Put pieces into windows; adds ``sequence_id`` and ``offset`` to whatever columns they carry.
 
@@ -57,29 +62,20 @@ def pack_pieces(pieces: DataFrame, groups: int, id_column: str = "doc_id", windo
     itself: the longest piece first, always into the fullest window that still
     has room. Windows are filled without gaps from offset 0.
     """
-    dealt = dealt_pieces(pieces, groups, id_column)
+    dealt = pieces.withColumn("sequence_id", F.pmod(F.xxhash64(id_column, "start", "length"), F.lit(groups)))
 
     def pack(rows: pa.Table) -> pa.Table:
-        return packed_group(rows, id_column, window)
+        # Equal pieces are interchangeable, so this order makes a rerun give the same windows.
+        rows = rows.sort_by([("length", "descending"), (id_column, "ascending"), ("start", "ascending")])
+        windows, offsets = best_fit(rows.column("length").to_pylist(), window)
+        # The group fills the upper half of the number, the window's place there the lower.
+        first = rows.column("sequence_id")[0].as_py() << 32
+        at = rows.schema.get_field_index("sequence_id")
+        return rows.set_column(at, "sequence_id", pa.array(np.array(windows) + first, pa.int64())).append_column("offset", pa.array(offsets, pa.int64()))
 
     return dealt.groupBy("sequence_id").applyInArrow(pack, StructType([*dealt.schema.fields]).add("offset", LongType()))
 
 
-def dealt_pieces(pieces: DataFrame, groups: int, id_column: str) -> DataFrame:
-    """Pieces with the group that each falls to in ``sequence_id``."""
-    return pieces.withColumn("sequence_id", F.pmod(F.xxhash64(id_column, "start", "length"), F.lit(groups)))
-
-
-def packed_group(rows: pa.Table, id_column: str, window: int) -> pa.Table:
-    """Pack the pieces of one group: its number fills the upper half of ``sequence_id``, the window's number there the lower."""
-    # Equal pieces are interchangeable, so this order makes a rerun give the same windows.
-    rows = rows.sort_by([("length", "descending"), (id_column, "ascending"), ("start", "ascending")])
-    windows, offsets = best_fit(rows.column("length").to_pylist(), window)
-    first = rows.column("sequence_id")[0].as_py() << 32
-    at = rows.schema.get_field_index("sequence_id")
-    return rows.set_column(at, "sequence_id", pa.array(np.array(windows) + first, pa.int64())).append_column("offset", pa.array(offsets, pa.int64()))
-
-
 def best_fit(lengths: list[int], window: int) -> tuple[list[int], list[int]]:
     """Window and offset of each piece, in the order given.
 

@@ -24,8 +24,13 @@ CHUNK, OVERLAP = 1 << 16, 256
 #: Tokens that a document may have for training in one window.
 TOKEN_LIMIT = 512
 
-#: A blank and ASCII letters.
-_PLAIN = re.compile(" [A-Za-z]+").fullmatch
+#: Letters whose way through a tokenizer is looked up once: ASCII and Latin-1.
+_LETTERS = [c for c in map(chr, range(256)) if c.isalpha() and c not in "ªº"]
+#: A blank and such letters.
+_PLAIN = re.compile(f" [{''.join(_LETTERS)}]+").fullmatch
+#: Marks that often follow a word. Apostrophes, and signs that occur in the names of special tokens, are left out.
+_MARKS = ".,;:!?)*$%&"
+_ASCII_LETTER = np.isin(np.arange(256), [ord(c) for c in _LETTERS if c.isascii()])
 #: White space outside ASCII, in UTF-8.
 _WIDE_BLANKS = [chr(c).encode() for c in (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)]
 
@@ -43,26 +48,30 @@ class PieceEncoder:
     that splits words at white space never joins characters across such a
     place, and decides nothing before it by what follows. So the ids of the
     pieces, one after another, are those of the text. After other kinds of
-    white space that doesn't hold, and no piece ends there.
+    white space that doesn't hold, and no piece ends there. Pieces also end
+    between an ASCII letter and a mark, if the tokenizer splits there.
     """
 
     def __init__(self, spec: str):
         self.tokenizer = Tokenizer.from_str(spec)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.letters = self._way_of_letters()
+        self.prefix, self.letters = self._way_of_letters()
+        self.marks = np.isin(np.arange(256), [ord(c) for c in _MARKS if self._words(f" ab{c}")[:-1] == self._words(" ab")])
         self._forget()
 
-    def _way_of_letters(self) -> tuple[str, bool] | None:
-        """What the model is given for a blank and ASCII letters: a prefix, and whether the letters in lower case.
+    def _words(self, text: str) -> list[str]:
+        """What the model is given for a text."""
+        normal = self.tokenizer.normalizer.normalize_str(text) if self.tokenizer.normalizer else text
+        return [w for w, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(normal)] if self.tokenizer.pre_tokenizer else [normal]
 
-        None if such a piece isn't one word to the tokenizer.
-        """
-        normal = self.tokenizer.normalizer.normalize_str(" aBc") if self.tokenizer.normalizer else " aBc"
-        words = [w for w, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(normal)] if self.tokenizer.pre_tokenizer else []
-        if len(words) != 1 or words[0][-3:] not in ("aBc", "abc"):
-            return None
-        return words[0][:-3], words[0].endswith("abc")
+    def _way_of_letters(self) -> tuple[str, dict[int, str]]:
+        """What the model is given for a blank before a word, and for each letter; no letters if it doesn't get such words whole."""
+        prefix = self._words(" a")[0][:-1]
+        found = {ord(c): self._words(f" a{c}a") for c in _LETTERS}
+        if any(len(w) != 1 or not (w[0].startswith(f"{prefix}a") and w[0].endswith("a")) for w in found.values()):
+            return "", {}
+        return prefix, {c: w[0][len(prefix) + 1:-1] for c, w in found.items()}
 
     def _forget(self) -> None:
         self.known: dict[str, int] = {}
@@ -72,20 +81,25 @@ class PieceEncoder:
         """Ends of the pieces of all rows, and each piece's number in this encoder."""
         ends = word_spans(data, bounds, WORD_BYTES)[1]
         ends = ends[~_after_wide_blank(data, ends)]
-        ends = np.unique(np.concatenate([ends, bounds[1:]]))
-        ends = ends[ends > 0]
+        cut = np.zeros(len(data) + 1, bool)
+        cut[1:-1] = _ASCII_LETTER[data[:-1]] & self.marks[data[1:]]
+        cut[ends] = cut[bounds] = True
+        cut[0] = False
+        ends = np.flatnonzero(cut)
         column = pa.LargeStringArray.from_buffers(len(ends), pa.py_buffer(np.concatenate([[0], ends]).astype(np.int64)), pa.py_buffer(np.ascontiguousarray(data)))
         column = column.dictionary_encode()
         words = column.dictionary.to_pylist()
         if len(self.known) + len(words) > REMEMBERED:
             self._forget()
-        missing = [w for w in words if w not in self.known]
-        if self.letters:
+        plain, missing = [], []
+        for word in words:
+            if word not in self.known:
+                (plain if self.letters and _PLAIN(word) else missing).append(word)
+        if plain:
             # The model alone encodes plain words several times faster than the whole tokenizer.
-            plain, (prefix, lower), tokenize = [w for w in missing if _PLAIN(w)], self.letters, self.tokenizer.model.tokenize
-            found = [[t.id for t in tokenize(prefix + (w[1:].lower() if lower else w[1:]))] for w in plain]
+            tokenize, prefix, letters = self.tokenizer.model.tokenize, self.prefix, self.letters
+            found = [[t.id for t in tokenize(prefix + w[1:].translate(letters))] for w in plain]
             self._remember(plain, np.fromiter(map(len, found), np.int64, len(found)), list(chain.from_iterable(found)))
-            missing = [w for w in missing if not _PLAIN(w)]
         if missing:
             whole = self.tokenizer.encode(missing, is_pretokenized=True, add_special_tokens=False)
             self._remember(missing, np.bincount(np.array(whole.word_ids, np.int64), minlength=len(missing)), whole.ids)

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from revshift.llm.packing import WINDOW, cut_documents, dealt_pieces, group_count, packed_group
+from revshift.llm.packing import WINDOW, best_fit, cut_texts
 from revshift.llm.text import mixed
 from revshift.llm.tokens import tokenizer_spec
 from revshift.sources.shared import saved
@@ -17,61 +19,96 @@ from revshift.sources.tables import read_table
 SHARD_WINDOWS = 1024
 #: Id that fills a window up.
 PADDING_ID = 0
-
-
-def ordered_windows(pieces: DataFrame, groups: int, key: int = 1, id_column: str = "doc_id", window: int = WINDOW, shard_windows: int = SHARD_WINDOWS) -> DataFrame:
-    """Pack pieces into windows, and give every window its place in training.
-
-    ``pieces`` are those of ``cut_documents``, packed in ``groups`` groups as
-    ``pack_pieces`` does. Returns for each window: ``slot`` (its place in the
-    whole order, from 0 without gaps), ``shard`` and ``position`` (its place
-    there), ``doc_ids`` (the pieces' documents in their order), ``length``
-    (without padding) and ``tokens`` (``window`` unsigned little-endian 32-bit
-    ids, padded). So window p of a shard begins at byte p x 4 x ``window``, and a
-    reader can go on from any slot. Written, each file holds whole shards that
-    follow one another. Without pieces there are no windows. Pieces without an
-    id leave a null in ``doc_ids``.
-
-    Windows are numbered through, group by group. A permutation under ``key``
-    turns numbers into slots without a sort, and a rerun gives the same ones.
+#: Pieces that a task gathers before it packs them. Each such group leaves one window or so partly empty.
+GATHERED = 2048
+#: Windows that a task hands to Spark at once.
+HANDED = 256
+
+
+def ordered_windows(documents: DataFrame, spec: str, key: int = 1, id_column: str = "doc_id", text_column: str = "text", window: int = WINDOW, shard_windows: int = SHARD_WINDOWS) -> DataFrame:
+    """Tokenize documents, pack them into windows, and give every window its place in training.
+
+    Each task cuts and packs the documents it reads, as ``packing`` does, so
+    texts move only once, as finished windows. Returns for each window:
+    ``slot`` (its place in the whole order, from 0 without gaps), ``shard`` and
+    ``position`` (its place there), ``doc_ids``, ``starts`` and ``lengths`` (its
+    pieces in their order: document, tokens of it before the piece, tokens of
+    the piece), ``length`` (without padding) and ``tokens`` (``window`` unsigned
+    little-endian 32-bit ids, padded). So window p of a shard begins at byte
+    p x 4 x ``window``, and a reader can go on from any slot. Written, each file
+    holds whole shards that follow one another; there are as many files as
+    ``spark.sql.shuffle.partitions`` says, or fewer.
+
+    A null or empty text is a piece of one token, its end. Repeated rows are
+    packed as often as they occur. Without documents there are no windows.
+    Documents without an id leave a null in ``doc_ids``.
+
+    Windows are numbered through, task by task. A permutation under ``key``
+    turns numbers into slots without a sort.
     """
-    kind = pieces.schema[id_column].dataType.simpleString()
-
-    def fill(rows: pa.Table) -> pa.Table:
-        return filled_windows(packed_group(rows, id_column, window), id_column, window)
-
-    dealt = dealt_pieces(pieces.select(id_column, "start", "length", "ids"), groups, id_column)
-    windows = saved(dealt.groupBy("sequence_id").applyInArrow(fill, f"group long, number long, doc_ids array<{kind}>, length long, tokens binary"))
-    # One row for each group of thousands of pieces, so one task can sum them up.
-    before = F.sum("windows").over(Window.orderBy("group").rowsBetween(Window.unboundedPreceding, -1))
-    counts = windows.groupBy("group").agg(F.count("*").alias("windows"))
-    counts = saved(counts.select("group", "windows", F.coalesce(before, F.lit(0)).alias("before")))
+    spark = documents.sparkSession
+    shared = spark.sparkContext.broadcast(spec)
+    kind = documents.schema[id_column].dataType.simpleString()
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return filled_windows(cut_texts(batches, shared.value, window), window)
+
+    texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    filled = texts.mapInArrow(fill, f"number long, doc_ids array<{kind}>, starts array<long>, lengths array<long>, length long, tokens binary")
+    windows = saved(filled.withColumn("task", F.spark_partition_id()))
+    before = F.sum("windows").over(Window.orderBy("task").rowsBetween(Window.unboundedPreceding, -1))
+    counts = windows.groupBy("task").agg(F.count("*").alias("windows"))
+    counts = saved(counts.select("task", "windows", F.coalesce(before, F.lit(0)).alias("before")))
     total = counts.agg(F.sum("windows")).first()[0] or 0
 
     @F.arrow_udf("long")
     def slot(numbers: pa.Array) -> pa.Array:
         return pa.array(permuted(numbers.to_numpy(zero_copy_only=False), total, key))
 
-    placed = windows.join(counts, "group").withColumn("slot", slot(F.col("before") + F.col("number")))
-    return (placed.select("slot", F.expr(f"slot div {shard_windows}").alias("shard"), (F.col("slot") % shard_windows).alias("position"), "doc_ids", "length", "tokens")
-            .repartitionByRange("shard").sortWithinPartitions("slot"))
-
-
-def filled_windows(rows: pa.Table, id_column: str, window: int) -> pa.Table:
-    """Put the packed pieces of one group together, a row for each window."""
-    rows = rows.sort_by([("sequence_id", "ascending"), ("offset", "ascending")]).combine_chunks()
-    sequence, offset, length = (rows.column(c).to_numpy() for c in ("sequence_id", "offset", "length"))
-    number = sequence & (2**32 - 1)
-    count = int(number[-1]) + 1
-    # Pieces follow one another without gaps, so a window's ids lie in one run.
-    ids = np.frombuffer(b"".join(rows.column("ids").to_pylist()), "<u4")
-    sizes = np.bincount(number, length, count).astype(np.int64)
-    tokens = np.full((count, window), PADDING_ID, "<u4")
-    tokens[np.arange(window) < sizes[:, None]] = ids
-    firsts = np.append(np.flatnonzero(offset == 0), len(rows)).astype(np.int32)
-    return pa.table({
-        "group": np.full(count, sequence[0] >> 32), "number": np.arange(count), "doc_ids": pa.ListArray.from_arrays(firsts, rows.column(id_column).combine_chunks()),
-        "length": sizes, "tokens": pa.array([row.tobytes() for row in tokens], pa.binary())})
+    # One row for each task of the stage before, so it is always small enough to broadcast.
+    placed = windows.join(F.broadcast(counts), "task").withColumn("slot", slot(F.col("before") + F.col("number")))
+    # Slots are dense, so ranges of equal size need no sample of the data.
+    shards = max(1, -(-total // shard_windows))
+    file_shards = -(-shards // int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return (placed.select("slot", F.expr(f"slot div {shard_windows}").alias("shard"), (F.col("slot") % shard_windows).alias("position"), "doc_ids", "starts", "lengths", "length", "tokens")
+            .repartitionById(-(-shards // file_shards), F.expr(f"int(shard div {file_shards})")).sortWithinPartitions("slot"))
+
+
+def filled_windows(pieces: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+    """Pack pieces group by group, and put each window's ids together; windows are numbered from 0."""
+    held, count, number = [], 0, 0
+    for batch in pieces:
+        held.append(batch)
+        count += len(batch)
+        if count >= GATHERED:
+            for full in _packed(pa.Table.from_batches(held), window, number):
+                number += len(full)
+                yield full
+            held, count = [], 0
+    if count:
+        yield from _packed(pa.Table.from_batches(held), window, number)
+
+
+def _packed(rows: pa.Table, window: int, first: int) -> Iterator[pa.RecordBatch]:
+    lengths = rows.column("length").to_numpy()
+    order = np.argsort(-lengths, kind="stable")
+    number, offset = map(np.array, best_fit(lengths[order].tolist(), window))
+    # Pieces follow one another without gaps, so this order puts a window's ids in one run.
+    within = np.lexsort((offset, number))
+    order, number = order[within], number[within]
+    ids, count = rows.column("ids"), int(number[-1]) + 1
+    bounds = np.searchsorted(number, np.arange(count + 1))
+    for low in range(0, count, HANDED):
+        high = min(low + HANDED, count)
+        some = order[bounds[low]:bounds[high]]
+        cuts = pa.array(bounds[low:high + 1] - bounds[low], pa.int32())
+        sizes = np.add.reduceat(lengths[some], cuts.to_numpy()[:-1])
+        tokens = np.full((high - low, window), PADDING_ID, "<u4")
+        tokens[np.arange(window) < sizes[:, None]] = np.frombuffer(b"".join(ids.take(pa.array(some)).to_pylist()), "<u4")
+        lists = [pa.ListArray.from_arrays(cuts, rows.column(c).take(pa.array(some)).combine_chunks()) for c in ("id", "start", "length")]
+        yield pa.record_batch({
+            "number": np.arange(first + low, first + high), "doc_ids": lists[0], "starts": lists[1], "lengths": lists[2],
+            "length": sizes, "tokens": pa.array([row.tobytes() for row in tokens], pa.binary())})
 
 
 def permuted(numbers: np.ndarray, size: int, key: int, rounds: int = 4) -> np.ndarray:
@@ -95,5 +132,4 @@ def permuted(numbers: np.ndarray, size: int, key: int, rounds: int = 4) -> np.nd
 
 def documents_in_training_order(spark: SparkSession, source_dir: str) -> DataFrame:
     """All ``documents`` as windows of token ids in their order of training."""
-    documents = read_table(spark, source_dir, "documents", ["doc_id", "text"])
-    return ordered_windows(cut_documents(documents, tokenizer_spec("word_bpe_49k.json")), group_count(documents))
+    return ordered_windows(read_table(spark, source_dir, "documents", ["doc_id", "text"]), tokenizer_spec("word_bpe_49k.json"))

@@ -1,9 +1,11 @@
 """The permutation, and an exact round trip from shards to the documents' ids."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
 
-from revshift.llm.packing import cut_documents, pack_pieces
+from revshift.llm.packing import cut_documents
 from revshift.llm.tokens import tokenizer_spec
 from revshift.llm.training_order import ordered_windows, permuted
 
@@ -17,14 +19,18 @@ def test_every_slot_is_taken_once(size):
 
 def test_windows_give_back_all_ids(spark):
     rows = [(i, "some words and more " * (i % 40)) for i in range(200)] + [(None, None), (3, "again"), (3, "again")]
-    cut = cut_documents(spark.createDataFrame(rows, "doc_id long, text string"), tokenizer_spec("word_bpe_49k.json"), window=32)
-    got = ordered_windows(cut, 3, window=32, shard_windows=10).collect()
+    documents, spec = spark.createDataFrame(rows, "doc_id long, text string"), tokenizer_spec("word_bpe_49k.json")
+    got = ordered_windows(documents, spec, window=32, shard_windows=10).collect()
     assert [r.slot for r in got] == list(range(len(got)))
     assert all(r.slot == 10 * r.shard + r.position and len(r.tokens) == 4 * 32 for r in got)
-    want = {}
-    for p in pack_pieces(cut, 3, window=32).collect():
-        want.setdefault(p.sequence_id, []).append((p.offset, bytes(p.ids), p.doc_id))
-    whole = sorted((b"".join(x[1] for x in sorted(w, key=lambda x: x[0])), str([x[2] for x in sorted(w, key=lambda x: x[0])])) for w in want.values())
-    assert sorted((bytes(r.tokens[:4 * r.length]), str(r.doc_ids)) for r in got) == whole
-    assert all(set(r.tokens[4 * r.length:]) <= {0} for r in got)
-    assert ordered_windows(cut.limit(0), 1).count() == 0
+    assert all(set(r.tokens[4 * r.length:]) <= {0} and sum(r.lengths) == r.length for r in got)
+    found = []
+    for r in got:
+        at = 0
+        for piece in zip(r.doc_ids, r.starts, r.lengths):
+            found.append((*piece, bytes(r.tokens[4 * at:4 * (at + piece[2])])))
+            at += piece[2]
+    cut = cut_documents(documents, spec, window=32).collect()
+    assert Counter(found) == Counter((p.doc_id, p.start, p.length, bytes(p.ids)) for p in cut)
+    assert len(got) < sum(p.length for p in cut) / 32 + documents.rdd.getNumPartitions() + 2
+    assert ordered_windows(documents.limit(0), spec).count() == 0
