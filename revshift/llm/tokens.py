@@ -18,7 +18,7 @@ from revshift.llm.text import WORD_BYTES, parts, text_bytes, word_spans
 from revshift.sources.tables import read_table
 
 #: Pieces of text whose ids a Python worker remembers (about 200 bytes each) before it starts anew.
-REMEMBERED = 1 << 20
+REMEMBERED = 1 << 19
 #: Bytes of a part of a long text, and by how much parts overlap at first.
 CHUNK, OVERLAP = 1 << 16, 256
 #: Tokens that a document may have for training in one window.
