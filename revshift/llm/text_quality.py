@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revshift.sources.shared import saved
@@ -12,6 +12,8 @@ from revshift.sources.tables import read_table
 
 #: Documents of one host that may share a line before it counts as boilerplate.
 MAX_DOCUMENTS = 100
+#: A line is rare in up to one RARE-th of that many documents, so one group of copies can't make a line boilerplate.
+RARE = 5
 #: Words that a document must have, before and after boilerplate is taken out.
 MIN_WORDS = 10
 #: Words of a window, and percent of a text's words that may lie in repeated windows.
@@ -41,16 +43,15 @@ def quality_rules(documents: DataFrame, id_column: str = "doc_id", text_column:
     text, key = F.coalesce(F.col(text_column), F.lit("")), F.xxhash64(text_column)
     inputs = {c: f"in_{i}" for i, c in enumerate(documents.columns)}
     rows = documents.select(*[F.col(c).alias(x) for c, x in inputs.items()], F.col(id_column).alias("id"), key.alias("text_id"),
-                            text_statistics(text).alias("stats"))
+                            F.col(host_column).alias("host"), text_statistics(text).alias("stats"))
     lines = (documents.select(F.col(id_column).alias("id"), key.alias("text_id"), F.col(host_column).alias("host"), F.explode(_lines(text)).alias("line"))
              .select("id", "text_id", "host", "line.*"))
-    common = saved(common_lines(lines, max_documents))
-    found = lines.join(common, lines.host.eqNullSafe(common.common_host) & (lines.line == common.common_line), "left_semi")
-    found = (found.groupBy(F.col("id").alias("found_id"), F.col("text_id").alias("found_text"))
-             .agg(F.sum("words").alias("words"), F.sum("first").alias("firsts"), F.collect_set("line").alias("lines")))
-    # Each copy of a repeated row brings every line once, so this is the sum of one copy.
-    found = found.withColumn("words", F.expr("words * size(lines) div firsts"))
-    judged = rows.join(found, rows.id.eqNullSafe(found.found_id) & (rows.text_id == found.found_text), "left")
+    shared = saved(shared_lines(lines, max_documents))
+    common = saved(common_lines(shared, max_documents))
+    found = shared.join(common, shared.host.eqNullSafe(common.common_host) & (shared.line == common.common_line), "left_semi")
+    found = (found.groupBy(F.col("id").alias("found_id"), F.col("text_id").alias("found_text"), F.col("host").alias("found_host"))
+             .agg(F.sum("words").alias("words"), F.collect_set("line").alias("lines")))
+    judged = rows.join(found, rows.id.eqNullSafe(found.found_id) & (rows.text_id == found.found_text) & rows.host.eqNullSafe(found.found_host), "left")
 
     left = F.col("stats.n_words") - F.coalesce("words", F.lit(0))
     failed = (F.col("stats.n_words") < MIN_WORDS) | (100 * F.col("stats.n_repeat_words") > MAX_REPEATED * F.col("stats.n_words"))
@@ -65,17 +66,29 @@ def judged_documents(spark: SparkSession, source_dir: str) -> DataFrame:
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "words_left")
 
 
-def common_lines(lines: DataFrame, max_documents: int) -> DataFrame:
-    """Lines in more than ``max_documents`` documents of one host, as (common_host, common_line).
+def shared_lines(lines: DataFrame, max_documents: int) -> DataFrame:
+    """Every document's lines that aren't rare in its host: one row for each, with its words, and ``own``, the words of the document's rare lines.
 
-    Lines of one text that was copied, or copied with changes, also come often,
-    but then between the same lines. So a line only counts if no pair of
-    neighbours takes more than a twentieth of its documents.
+    Repeated rows of a document are one here; ``copies`` counts them.
     """
-    around = lines.groupBy("host", "line", "around").agg(F.sum("first").alias("rows"))
-    return (around.groupBy(F.col("host").alias("common_host"), F.col("line").alias("common_line"))
-            .agg(F.sum("rows").alias("rows"), F.max("rows").alias("most"))
-            .where((F.col("rows") > max_documents) & (F.col("most") * 20 <= F.col("rows"))).drop("rows", "most"))
+    often = saved(lines.groupBy(F.col("host").alias("often_host"), F.col("line").alias("often_line")).agg(F.sum("first").alias("rows"))
+                  .where(F.col("rows") * RARE > max_documents).drop("rows"))
+    document = ["id", "text_id", "host"]
+    found = (lines.join(often, lines.host.eqNullSafe(often.often_host) & (lines.line == often.often_line), "left_semi")
+             .groupBy(*document, "line").agg(F.sum("words").alias("words"), F.sum("first").alias("copies"), F.first("n_words").alias("n_words"))
+             .withColumn("words", F.expr("words div copies")))
+    return found.withColumn("own", F.col("n_words") - F.sum("words").over(Window.partitionBy(*document)))
+
+
+def common_lines(shared: DataFrame, max_documents: int) -> DataFrame:
+    """Lines in more than ``max_documents`` documents of one host that differ otherwise, as (common_host, common_line).
+
+    Copies of one text, changed or not, share most of their lines. So a document
+    only counts for a line if over two thirds of its other words are in rare lines.
+    """
+    return (shared.where(3 * F.col("own") > 2 * (F.col("n_words") - F.col("words")))
+            .groupBy(F.col("host").alias("common_host"), F.col("line").alias("common_line")).agg(F.sum("copies").alias("rows"))
+            .where(F.col("rows") > max_documents).drop("rows"))
 
 
 def without_lines(text: Column, hashes: Column) -> Column:
@@ -116,18 +129,14 @@ def _has_word(line: Column) -> Column:
 
 
 def _lines(text: Column) -> Column:
-    """The text's lines that have a word: hash, words, a hash of the lines around it, and 1 for the first of equal lines."""
-    def placed(lines: Column) -> Column:
-        return F.transform(lines, lambda x, i: F.struct(
-            x.line.alias("line"), i.alias("i"), x.words.alias("words"), F.xxhash64(F.get(lines, i - 1).line, F.get(lines, i + 1).line).alias("around")))
-
+    """The text's lines that have a word: hash, words, words of the whole text, and 1 for the first of equal lines."""
     def marked(ordered: Column) -> Column:
-        return F.transform(ordered, lambda x, i: F.struct(
-            x.line.alias("line"), x.words.alias("words"), x.around.alias("around"),
-            F.coalesce(F.get(ordered, i - 1).line != x.line, F.lit(True)).cast("int").alias("first")))
+        return _let(F.aggregate(ordered, F.lit(0), lambda a, x: a + x.words), lambda n: F.transform(ordered, lambda x, i: F.struct(
+            x.line.alias("line"), x.words.alias("words"), n.alias("n_words"),
+            F.coalesce(F.get(ordered, i - 1).line != x.line, F.lit(True)).cast("int").alias("first"))))
 
     hashed = F.transform(F.filter(F.split(text, "\n"), _has_word), lambda x: F.struct(line_hash(x).alias("line"), F.size(_words(x)).alias("words")))
-    return _let(F.sort_array(_let(hashed, placed)), marked)
+    return _let(F.sort_array(hashed), marked)
 
 
 def _repeated_words(words: Column) -> Column:

@@ -53,5 +53,16 @@ def test_boilerplate_is_removed_and_depleted_documents_fail(spark):
     assert all(by_id[200 + i].kept for i in range(40))
 
 
+def test_notices_of_several_lines_are_removed_though_copies_hold_them_too(spark):
+    notice = "We use cookies on this site\nRead our policy to learn more\nAll prices include taxes"
+    rows = [(i, f"{unique_words(i, 20)}\n{unique_words(-i, 20)}\n{notice}", "shop") for i in range(1, 40)]
+    rows += [(100 + i, f"{unique_words(999, 30)}\n{notice}", "shop") for i in range(40)]
+    rows += [(200, f"just two\n{notice}", "shop")]
+    got = {r.doc_id: r for r in quality_rules(spark.createDataFrame(rows, "doc_id long, text string, source string"), max_documents=20).collect()}
+    assert all(got[i].words_left == 40 and got[i].kept for i in range(1, 40))
+    assert all(got[100 + i].words_left == 30 and got[100 + i].kept for i in range(40))
+    assert got[200].words_left == 2 and not got[200].kept
+
+
 def test_no_rows(spark):
     assert quality_rules(spark.createDataFrame([], "doc_id long, text string, source string")).count() == 0
