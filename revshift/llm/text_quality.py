@@ -75,7 +75,7 @@ def shared_lines(lines: DataFrame, max_documents: int) -> DataFrame:
                   .where(F.col("rows") * RARE > max_documents).drop("rows"))
     document = ["id", "text_id", "host"]
     found = (lines.join(often, lines.host.eqNullSafe(often.often_host) & (lines.line == often.often_line), "left_semi")
-             .groupBy(*document, "line").agg(F.sum("words").alias("words"), F.sum("first").alias("copies"), F.first("n_words").alias("n_words"))
+             .groupBy(*document, "line", "letter").agg(F.sum("words").alias("words"), F.sum("first").alias("copies"), F.first("n_words").alias("n_words"))
              .withColumn("words", F.expr("words div copies")))
     return found.withColumn("own", F.col("n_words") - F.sum("words").over(Window.partitionBy(*document)))
 
@@ -85,8 +85,9 @@ def common_lines(shared: DataFrame, max_documents: int) -> DataFrame:
 
     Copies of one text, changed or not, share most of their lines. So a document
     only counts for a line if over two thirds of its other words are in rare lines.
+    Lines without a letter, such as years or rows of a table, are data and never common.
     """
-    return (shared.where(3 * F.col("own") > 2 * (F.col("n_words") - F.col("words")))
+    return (shared.where("letter").where(3 * F.col("own") > 2 * (F.col("n_words") - F.col("words")))
             .groupBy(F.col("host").alias("common_host"), F.col("line").alias("common_line")).agg(F.sum("copies").alias("rows"))
             .where(F.col("rows") > max_documents).drop("rows"))
 
@@ -98,8 +99,9 @@ def without_lines(text: Column, hashes: Column) -> Column:
 
 
 def line_hash(line: Column) -> Column:
-    """Hash of a line with A-Z as a-z, and without digits and blanks."""
-    return F.xxhash64(F.translate(F.lower(line), "0123456789" + _WHITE, ""))
+    """Hash of a line with A-Z as a-z, every number as 0, and without blanks. Lines without a letter count as they are."""
+    alike = F.regexp_replace(F.translate(F.lower(line), _WHITE, ""), "[0-9]+", "0")
+    return F.xxhash64(F.when(_has_letter(line), alike).otherwise(line))
 
 
 def text_statistics(text: Column) -> Column:
@@ -128,14 +130,19 @@ def _has_word(line: Column) -> Column:
     return F.translate(line, _WHITE, "") != ""
 
 
+def _has_letter(line: Column) -> Column:
+    return F.rlike(line, F.lit(r"\p{L}"))
+
+
 def _lines(text: Column) -> Column:
-    """The text's lines that have a word: hash, words, words of the whole text, and 1 for the first of equal lines."""
+    """The text's lines that have a word: hash, words, whether it has a letter, words of the whole text, and 1 for the first of equal lines."""
     def marked(ordered: Column) -> Column:
         return _let(F.aggregate(ordered, F.lit(0), lambda a, x: a + x.words), lambda n: F.transform(ordered, lambda x, i: F.struct(
-            x.line.alias("line"), x.words.alias("words"), n.alias("n_words"),
+            x.line.alias("line"), x.words.alias("words"), x.letter.alias("letter"), n.alias("n_words"),
             F.coalesce(F.get(ordered, i - 1).line != x.line, F.lit(True)).cast("int").alias("first"))))
 
-    hashed = F.transform(F.filter(F.split(text, "\n"), _has_word), lambda x: F.struct(line_hash(x).alias("line"), F.size(_words(x)).alias("words")))
+    hashed = F.transform(F.filter(F.split(text, "\n"), _has_word), lambda x: F.struct(
+        line_hash(x).alias("line"), F.size(_words(x)).alias("words"), _has_letter(x).alias("letter")))
     return _let(F.sort_array(hashed), marked)
 
 

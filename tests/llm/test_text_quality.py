@@ -32,7 +32,7 @@ def test_statistics_match_plain_python(spark):
 
 
 def unique_words(i, n):
-    """Words of letters alone, since digits don't tell lines apart."""
+    """Words of letters alone, since numbers don't tell lines apart."""
     return " ".join(f"{i}x{j}".translate(str.maketrans("-0123456789", "kabcdefghij")) for j in range(n))
 
 
@@ -64,5 +64,13 @@ def test_notices_of_several_lines_are_removed_though_copies_hold_them_too(spark)
     assert got[200].words_left == 2 and not got[200].kept
 
 
+def test_lines_of_numbers_stay(spark):
+    rows = [(i, f"{unique_words(i, 12)}\n{2000 + i % 3}\n{i} {i * 7}.50\n{unique_words(-i, 3)}\nSeen {i * i} times", "shop") for i in range(1, 60)]
+    got = quality_rules(spark.createDataFrame(rows, "doc_id long, text string, source string"), max_documents=15).withColumn(
+        "clean", without_lines(F.col("text"), F.col("boilerplate"))).collect()
+    assert len(got) == len(rows)
+    assert all(r.clean == r.text.rsplit("\n", 1)[0] and r.words_left == 18 for r in got)
+
+
 def test_no_rows(spark):
     assert quality_rules(spark.createDataFrame([], "doc_id long, text string, source string")).count() == 0
