@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from revshift.sources.shared import saved
 from revshift.sources.tables import read_table
 
-#: Documents of one host that may share a line before it counts as boilerplate.
-MAX_DOCUMENTS = 100
+#: Documents of one host that may share a line before it counts as boilerplate: so many percent of them, and in small hosts so many.
+MAX_PERCENT, MAX_DOCUMENTS = 1, 10
 #: A line is rare in up to one RARE-th of that many documents, so one group of copies can't make a line boilerplate.
 RARE = 5
 #: Words that a document must have, before and after boilerplate is taken out.
@@ -37,6 +37,9 @@ def quality_rules(documents: DataFrame, id_column: str = "doc_id", text_column:
     its words lie in five-word windows that occur twice or more. It is depleted,
     and fails too, if boilerplate leaves it under 10 words.
 
+    Boilerplate is a line in over 1 percent of a host's documents, and in over
+    ``max_documents`` of them.
+
     A null text has no words and fails. Rows without a host share one. Repeated
     rows get the same verdict.
     """
@@ -46,8 +49,9 @@ def quality_rules(documents: DataFrame, id_column: str = "doc_id", text_column:
                             F.col(host_column).alias("host"), text_statistics(text).alias("stats"))
     lines = (documents.select(F.col(id_column).alias("id"), key.alias("text_id"), F.col(host_column).alias("host"), F.explode(_lines(text)).alias("line"))
              .select("id", "text_id", "host", "line.*"))
-    shared = saved(shared_lines(lines, max_documents))
-    common = saved(common_lines(shared, max_documents))
+    limits = documents.groupBy(F.col(host_column).alias("limit_host")).agg(F.greatest(F.lit(max_documents), F.expr(f"count(*) * {MAX_PERCENT} div 100")).alias("limit"))
+    shared = saved(shared_lines(lines, saved(limits), max_documents))
+    common = saved(common_lines(shared))
     found = shared.join(common, shared.host.eqNullSafe(common.common_host) & (shared.line == common.common_line), "left_semi")
     found = (found.groupBy(F.col("id").alias("found_id"), F.col("text_id").alias("found_text"), F.col("host").alias("found_host"))
              .agg(F.sum("words").alias("words"), F.collect_set("line").alias("lines")))
@@ -66,30 +70,32 @@ def judged_documents(spark: SparkSession, source_dir: str) -> DataFrame:
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "words_left")
 
 
-def shared_lines(lines: DataFrame, max_documents: int) -> DataFrame:
+def shared_lines(lines: DataFrame, limits: DataFrame, least: int) -> DataFrame:
     """Every document's lines that aren't rare in its host: one row for each, with its words, and ``own``, the words of the document's rare lines.
 
-    Repeated rows of a document are one here; ``copies`` counts them.
+    ``limits`` has each host's ``limit`` of documents that may share a line, none
+    under ``least``. Repeated rows of a document are one here; ``copies`` counts them.
     """
-    often = saved(lines.groupBy(F.col("host").alias("often_host"), F.col("line").alias("often_line")).agg(F.sum("first").alias("rows"))
-                  .where(F.col("rows") * RARE > max_documents).drop("rows"))
+    often = (lines.groupBy(F.col("host").alias("often_host"), F.col("line").alias("often_line")).agg(F.sum("first").alias("rows"))
+             .where(F.col("rows") * RARE > least))
+    often = saved(often.join(limits, often.often_host.eqNullSafe(limits.limit_host)).where(F.col("rows") * RARE > F.col("limit")).drop("rows", "limit_host"))
     document = ["id", "text_id", "host"]
-    found = (lines.join(often, lines.host.eqNullSafe(often.often_host) & (lines.line == often.often_line), "left_semi")
-             .groupBy(*document, "line", "letter").agg(F.sum("words").alias("words"), F.sum("first").alias("copies"), F.first("n_words").alias("n_words"))
+    found = (lines.join(often, lines.host.eqNullSafe(often.often_host) & (lines.line == often.often_line))
+             .groupBy(*document, "line", "letter").agg(F.sum("words").alias("words"), F.sum("first").alias("copies"), F.first("n_words").alias("n_words"), F.first("limit").alias("limit"))
              .withColumn("words", F.expr("words div copies")))
     return found.withColumn("own", F.col("n_words") - F.sum("words").over(Window.partitionBy(*document)))
 
 
-def common_lines(shared: DataFrame, max_documents: int) -> DataFrame:
-    """Lines in more than ``max_documents`` documents of one host that differ otherwise, as (common_host, common_line).
+def common_lines(shared: DataFrame) -> DataFrame:
+    """Lines in more documents than their host's limit that differ otherwise, as (common_host, common_line).
 
     Copies of one text, changed or not, share most of their lines. So a document
     only counts for a line if over two thirds of its other words are in rare lines.
     Lines without a letter, such as years or rows of a table, are data and never common.
     """
     return (shared.where("letter").where(3 * F.col("own") > 2 * (F.col("n_words") - F.col("words")))
-            .groupBy(F.col("host").alias("common_host"), F.col("line").alias("common_line")).agg(F.sum("copies").alias("rows"))
-            .where(F.col("rows") > max_documents).drop("rows"))
+            .groupBy(F.col("host").alias("common_host"), F.col("line").alias("common_line")).agg(F.sum("copies").alias("rows"), F.first("limit").alias("limit"))
+            .where(F.col("rows") > F.col("limit")).drop("rows", "limit"))
 
 
 def without_lines(text: Column, hashes: Column) -> Column:

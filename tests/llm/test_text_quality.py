@@ -72,5 +72,15 @@ def test_lines_of_numbers_stay(spark):
     assert all(r.clean == r.text.rsplit("\n", 1)[0] and r.words_left == 18 for r in got)
 
 
+def test_limit_is_a_share_of_the_host(spark):
+    def text(i):
+        return "\n".join([unique_words(i, 12)] + ["Read our terms of use"] * (i % 50 == 0) + ["A short heading"] * (i % 125 == 1))
+
+    rows = [(i, text(i), "large") for i in range(15000)] + [(20000 + i, f"{unique_words(i, 12)}\nRead our terms of use", None) for i in range(12)]
+    got = quality_rules(spark.createDataFrame(rows, "doc_id long, text string, source string")).where("size(boilerplate) > 0").collect()
+    assert {r.doc_id for r in got} == {*range(0, 15000, 50), *range(20000, 20012)}
+    assert all(r.words_left == 12 for r in got)
+
+
 def test_no_rows(spark):
     assert quality_rules(spark.createDataFrame([], "doc_id long, text string, source string")).count() == 0
