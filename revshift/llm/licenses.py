@@ -66,7 +66,7 @@ LICENSES = [
     ("cc-by-sa", "sharealike", r"(?:creative commons )?attribution sharealike(?: [1-4] \d)?"),
     ("cc-by-nc", "noncommercial", r"(?:creative commons )?attribution noncommercial(?: [1-4] \d)?"),
     ("cc-by-nc-sa", "noncommercial", r"(?:creative commons )?attribution noncommercial sharealike(?: [1-4] \d)?"),
-    ("cc-by-nd", "noderivatives", r"(?:creative commons )?attribution noderiv(?:ative)?s(?: [1-4] \d)?"),
+    ("cc-by-nd", "noderiv", r"(?:creative commons )?attribution noderiv(?:ative)?s(?: [1-4] \d)?"),
     ("cc-by-sa", "cc", r"cc by sa(?: [1-4] \d)?"),
     ("cc-by-nc", "cc", r"cc by nc(?: [1-4] \d)?"),
     ("cc-by-nc-sa", "cc", r"cc by nc sa(?: [1-4] \d)?"),
@@ -164,8 +164,10 @@ def document_licenses(spark: SparkSession, source_dir: str) -> DataFrame:
         F.array_join(F.array_sort(F.array_union(phrases.label, notices.label)), ",").alias("labels"), trust.alias("score"))
 
 
-#: Words without which no phrase and no rule can match; other texts are only counted.
-_GATE = re.compile("|".join(sorted({"cc", "rights", "licen", "public", "spdx", "copyright", "permission", "redistribution", "proprietary"})).encode())
+@cache
+def _gate() -> list[bytes]:
+    """The longest word of every phrase and keyword. Texts without any of them hold no phrase and no notice, and are only counted."""
+    return sorted({max(x.split(), key=len).encode() for x in [*PHRASES, *(rule.keyword for rule in rules())]})
 
 
 def _scan(texts: pa.Array) -> Iterator[tuple]:
@@ -175,7 +177,7 @@ def _scan(texts: pa.Array) -> Iterator[tuple]:
     first = np.searchsorted(starts, bounds)
     for row, (lo, hi) in enumerate(zip(first[:-1], first[1:])):
         text = data[bounds[row]:bounds[row + 1]].tobytes()
-        if not _GATE.search(text):
+        if not any(word in text for word in _gate()):
             yield int(hi - lo), [], []
             continue
         base = bounds[row]

@@ -33,3 +33,11 @@ def test_rules_take_the_surest_and_longest_notice():
     assert labels("released under cc by nc sa 4 0 and copyright 2021 by us") == ["cc-by-nc-sa", "copyright"]
     assert labels("we submit the license to the committee") == []
     assert labels("this work is licensed under the mit license see the bsd 3 clause license") == ["mit", "bsd-3-clause"]
+
+
+def test_notices_are_found_without_the_word_license(spark):
+    texts = {"Released under the GPL v3.": "gpl-3.0", "distributed under Apache 2.0": "apache-2.0", "It is available under the MIT terms": "mit",
+             "published under the zlib/libpng": "zlib", "Released under Attribution-NoDerivs 3.0": "cc-by-nd", "We submit it to all": None}
+    got = with_licenses(spark.createDataFrame(list(texts.items()), "text string, label string")).collect()
+    assert len(got) == len(texts)
+    assert all([n.label for n in r.licenses.notices] == [r.label] * (r.label is not None) for r in got)
