@@ -20,9 +20,13 @@ from revshift.sources.tables import read_table
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no language: null texts and texts without a letter. Fill in missing languages."""
+    """Set every document's language to the one its text is most probably in.
+
+    Rejects only null texts and texts without a letter, or all if no document has
+    a language to learn from.
+    """
     found = with_language(docs, train(docs.where(~held_out()))).where(F.col("lang_pred") != UNKNOWN)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    return found.withColumn("lang", F.col("lang_pred")).select(docs.columns)
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -28,3 +28,12 @@ def test_no_documents(spark):
     for _, stage in corpus_pipeline.STAGES:
         docs = stage(spark, docs, "")
     assert docs.count() == 0
+
+
+def test_wrong_languages_are_corrected(spark):
+    english, german = "the weather was nice and we went there with them", "das Wetter war schön und wir sind mit ihnen dorthin gegangen"
+    rows = [(i, f"{english if i % 2 else german} {i}", "en" if i % 2 else "de", "s", 60) for i in range(40)]
+    rows += [(40, english, "de", "s", 60), (41, german, None, "s", 60), (42, "12 34", "en", "s", 5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    got = {r.doc_id: r.lang for r in corpus_pipeline.identify_languages(spark, docs, "").collect()}
+    assert got == {i: "en" if i % 2 else "de" for i in range(40)} | {40: "en", 41: "de"}
