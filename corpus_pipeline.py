@@ -36,9 +36,11 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates. Rows without an id all stay."""
-    dropped = saved(near_duplicates(docs).where("not kept and doc_id is not null").select("doc_id").distinct())
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each group of near-duplicates, whether their ids are equal, different or missing."""
+    # Stored, so that every row keeps its number.
+    rows = saved(docs.withColumn("row_number", F.monotonically_increasing_id()))
+    dropped = saved(near_duplicates(rows, "row_number").where("not kept").select("row_number"))
+    return rows.join(dropped, "row_number", "left_anti").select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -37,3 +37,10 @@ def test_wrong_languages_are_corrected(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
     got = {r.doc_id: r.lang for r in corpus_pipeline.identify_languages(spark, docs, "").collect()}
     assert got == {i: "en" if i % 2 else "de" for i in range(40)} | {40: "en", 41: "de"}
+
+
+def test_one_copy_stays_whatever_the_ids(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(30)) for name in "abcd"]
+    rows = [(1, texts[0])] * 3 + [(None, texts[1])] * 3 + [(2, texts[2]), (None, texts[2]), (3, texts[2])] + [(2, texts[3])]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    assert sorted(r.text for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()) == texts
