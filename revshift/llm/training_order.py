@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import os
+import uuid
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -34,10 +37,9 @@ def ordered_windows(documents: DataFrame, spec: str, key: int = 1, id_column: st
     ``position`` (its place there), ``doc_ids``, ``starts`` and ``lengths`` (its
     pieces in their order: document, tokens of it before the piece, tokens of
     the piece), ``length`` (without padding) and ``tokens`` (``window`` unsigned
-    little-endian 32-bit ids, padded). So window p of a shard begins at byte
-    p x 4 x ``window``, and a reader can go on from any slot. Written, each file
-    holds whole shards that follow one another; there are as many files as
-    ``spark.sql.shuffle.partitions`` says, or fewer.
+    little-endian 32-bit ids, padded). Each partition holds whole shards that
+    follow one another; there are as many as ``spark.sql.shuffle.partitions``
+    says, or fewer. ``write_shards`` makes files of them that can be read from any slot.
 
     A null or empty text is a piece of one token, its end. Repeated rows are
     packed as often as they occur. Without documents there are no windows.
@@ -74,6 +76,30 @@ def ordered_windows(documents: DataFrame, spec: str, key: int = 1, id_column: st
             .repartitionById(-(-shards // file_shards), F.expr(f"int(shard div {file_shards})")).sortWithinPartitions("slot"))
 
 
+def write_shards(windows: DataFrame, folder: str) -> DataFrame:
+    """Write the tokens of ``ordered_windows`` as one binary file for each shard, and return each ``shard`` with its ``path`` and ``windows``.
+
+    Window p of a shard begins at byte p x 4 x the window's length, so a reader
+    can go on from any slot. ``folder`` must be new, in a mounted folder that all
+    executors share. Each task writes the shards it holds, one window after
+    another. A file gets its name, ``<shard>.bin``, once it is whole, so a repeated
+    task does no harm; a failed one may leave a ``.part`` file.
+    """
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(batch.column("shard").to_pylist(), batch.column("tokens")))
+        for shard, held in groupby(rows, lambda row: row[0]):
+            path, part, count = f"{folder}/{shard:08d}.bin", f"{folder}/{shard:08d}.{uuid.uuid4().hex}.part", 0
+            with open(part, "xb") as file:
+                for _, tokens in held:
+                    file.write(tokens.as_buffer())
+                    count += 1
+            os.replace(part, path)
+            yield pa.record_batch({"shard": [shard], "path": [path], "windows": [count]})
+
+    os.makedirs(folder)
+    return saved(windows.select("shard", "tokens").mapInArrow(write, "shard long, path string, windows long"))
+
+
 def filled_windows(pieces: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     """Pack pieces group by group, and put each window's ids together; windows are numbered from 0."""
     held, count, number = [], 0, 0
