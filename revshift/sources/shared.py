@@ -31,13 +31,14 @@ def shared_dir(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def saved(df: DataFrame) -> DataFrame:
+def saved(df: DataFrame, by: str | None = None) -> DataFrame:
     """Write ``df`` once as Parquet in the shared folder and read it from there.
 
     Unlike ``checkpoint()`` this keeps column pruning, and Spark knows the
-    table's true size when it plans joins with it.
+    table's true size when it plans joins with it. Later filters on column
+    ``by`` read only the files with its values.
     """
     spark = df.sparkSession
     path = f"{shared_dir(spark)}/{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.partitionBy(*[by] if by else []).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
