@@ -58,11 +58,12 @@ def cut_texts(batches: Iterator[pa.RecordBatch], spec: str, window: int) -> Iter
 def pack_pieces(pieces: DataFrame, groups: int, id_column: str = "doc_id", window: int = WINDOW) -> DataFrame:
     """Put pieces into windows; adds ``sequence_id`` and ``offset`` to whatever columns they carry.
 
-    Pieces are dealt at random to ``groups`` groups, and each is packed by
-    itself: the longest piece first, always into the fullest window that still
-    has room. Windows are filled without gaps from offset 0.
+    Pieces are dealt in turn to ``groups`` groups, whatever they hold, and each
+    group is packed by itself: the longest piece first, always into the fullest
+    window that still has room. Windows are filled without gaps from offset 0.
+    Columns of ``pieces`` named like the new ones are replaced.
     """
-    dealt = pieces.withColumn("sequence_id", F.pmod(F.xxhash64(id_column, "start", "length"), F.lit(groups)))
+    dealt = pieces.drop("offset").withColumn("sequence_id", F.pmod(F.monotonically_increasing_id(), F.lit(groups)))
 
     def pack(rows: pa.Table) -> pa.Table:
         # Equal pieces are interchangeable, so this order makes a rerun give the same windows.

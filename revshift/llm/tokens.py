@@ -17,8 +17,8 @@ from tokenizers import Tokenizer
 from revshift.llm.text import WORD_BYTES, parts, text_bytes, word_spans
 from revshift.sources.tables import read_table
 
-#: Pieces of text whose ids a Python worker remembers (about 200 bytes each) before it starts anew.
-REMEMBERED = 1 << 19
+#: Bytes that a Python worker's known pieces may take before it starts anew, and what each takes besides its text.
+REMEMBERED, PIECE_COST = 48 << 20, 150
 #: Bytes of a part of a long text, and by how much parts overlap at first.
 CHUNK, OVERLAP = 1 << 16, 256
 #: Tokens that a document may have for training in one window.
@@ -75,21 +75,25 @@ class PieceEncoder:
 
     def _forget(self) -> None:
         self.known: dict[str, int] = {}
-        self.ids, self.first = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+        self.ids, self.first, self.size = np.zeros(0, np.uint32), np.zeros(1, np.int64), 0
 
-    def pieces(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Ends of the pieces of all rows, and each piece's number in this encoder."""
+    def ends(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Where the pieces of all rows end."""
         ends = word_spans(data, bounds, WORD_BYTES)[1]
-        ends = ends[~_after_wide_blank(data, ends)]
+        ends = ends[~after_wide_blank(data, ends)]
         cut = np.zeros(len(data) + 1, bool)
         cut[1:-1] = _ASCII_LETTER[data[:-1]] & self.marks[data[1:]]
         cut[ends] = cut[bounds] = True
         cut[0] = False
-        ends = np.flatnonzero(cut)
+        return np.flatnonzero(cut)
+
+    def pieces(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ends of the pieces of all rows, and each piece's number in this encoder."""
+        ends = self.ends(data, bounds)
         column = pa.LargeStringArray.from_buffers(len(ends), pa.py_buffer(np.concatenate([[0], ends]).astype(np.int64)), pa.py_buffer(np.ascontiguousarray(data)))
         column = column.dictionary_encode()
         words = column.dictionary.to_pylist()
-        if len(self.known) + len(words) > REMEMBERED:
+        if self.size > REMEMBERED:
             self._forget()
         plain, missing = [], []
         for word in words:
@@ -108,6 +112,7 @@ class PieceEncoder:
 
     def _remember(self, words: list[str], sizes: np.ndarray, ids: list[int]) -> None:
         self.known.update(zip(words, range(len(self.first) - 1, len(self.first) - 1 + len(words))))
+        self.size += sum(map(len, words)) + PIECE_COST * len(words)
         self.first = np.concatenate([self.first, self.first[-1] + np.cumsum(sizes)])
         self.ids = np.concatenate([self.ids, np.array(ids, np.uint32)])
 
@@ -172,27 +177,37 @@ def _spliced_count(data: np.ndarray, encoder: PieceEncoder) -> int:
     """
     total, start, cut = 0, 0, 0
     while True:
-        overlap = OVERLAP
-        while True:
-            stop = min(len(data), start + CHUNK + overlap)
-            ends, sums = _part(data, start, stop, encoder)
-            if stop == len(data):
-                return total + int(sums[-1] - _upto(ends, sums, cut))
-            following = start + CHUNK
-            common = np.intersect1d(ends[:-1], _part(data, following, stop, encoder)[0][:-1])
-            if len(common):
-                break
+        overlap, common = OVERLAP, ()
+        while not len(common) and start + CHUNK + overlap < len(data):
+            stop, following = start + CHUNK + overlap, start + CHUNK
+            common = np.intersect1d(_ends(data, start, stop, encoder)[:-1], _ends(data, following, stop, encoder)[:-1])
             overlap *= 2
+        if not len(common):
+            ends, sums = _part(data, start, len(data), encoder)
+            return total + int(sums[-1] - _upto(ends, sums, cut))
+        ends, sums = _part(data, start, stop, encoder)
         total += int(_upto(ends, sums, common[0]) - _upto(ends, sums, cut))
-        start, cut = following, common[0]
+        # The next part starts shortly before the cut, so that no long piece is met again.
+        start, cut = max(following, int(common[0]) - OVERLAP), common[0]
 
 
-def _part(data: np.ndarray, start: int, stop: int, encoder: PieceEncoder) -> tuple[np.ndarray, np.ndarray]:
-    """Ends of the pieces between two positions, and the tokens up to each. Bytes of cut characters are left out."""
+def _whole(data: np.ndarray, start: int, stop: int) -> tuple[int, int]:
+    """The positions without the bytes of characters that they cut."""
     while start < stop and data[start] & 0xC0 == 0x80:
         start += 1
     while stop < len(data) and stop > start and data[stop] & 0xC0 == 0x80:
         stop -= 1
+    return start, stop
+
+
+def _ends(data: np.ndarray, start: int, stop: int, encoder: PieceEncoder) -> np.ndarray:
+    start, stop = _whole(data, start, stop)
+    return encoder.ends(data[start:stop], np.array([0, stop - start])) + start
+
+
+def _part(data: np.ndarray, start: int, stop: int, encoder: PieceEncoder) -> tuple[np.ndarray, np.ndarray]:
+    """Ends of the pieces between two positions, and the tokens up to each."""
+    start, stop = _whole(data, start, stop)
     ends, numbers = encoder.pieces(data[start:stop], np.array([0, stop - start]))
     return ends + start, np.cumsum(encoder.sizes(numbers))
 
@@ -202,7 +217,7 @@ def _upto(ends: np.ndarray, sums: np.ndarray, position: int) -> int:
     return sums[at - 1] if at else 0
 
 
-def _after_wide_blank(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def after_wide_blank(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Whether the character before each position is white space outside ASCII."""
     out = np.zeros(len(ends), bool)
     last = np.flatnonzero(data[ends - 1] >= 0x80)

@@ -1,15 +1,17 @@
 """Counts and windows against the library's own encoding of whole texts."""
 
 import random
+import time
 import zlib
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from revshift.llm import tokens
-from revshift.llm.packing import best_fit, cut_documents, pack_pieces
+from revshift.llm.packing import best_fit, cut_documents, pack_pieces, packed_documents
 from revshift.llm.tokens import PieceEncoder, token_counts, tokenizer_spec, with_token_count
 
 ODD = [None, "", " ", "\n\n", "a", "It's  two  blanks\t\n and   wide\xa0 \xa0ones ", "\x85 x\x1c y", "end<|endoftext|>text <|endoftext|> x", "ÉCOLE é ́x ΑΣ Σ",
@@ -80,5 +82,31 @@ def test_windows_hold_every_id_once(spark):
         ends = np.cumsum([n for _, n in sorted(pieces)])
         assert [o for o, _ in sorted(pieces)] == [0, *ends[:-1]] and ends[-1] <= 64
     assert sum(n for w in windows.values() for _, n in w) > 0.9 * 64 * len(windows)
-    assert zlib.crc32(got[0].ids) >= 0
     assert pack_pieces(cut_documents(frame.limit(0), spec), 1).count() == 0
+
+
+def test_equal_texts_are_dealt_to_all_groups(spark):
+    frame = spark.createDataFrame([(None, "the same text", "x")] * 4000, "doc_id long, text string, offset string").repartition(4)
+    pieces = cut_documents(frame, tokenizer_spec("word_bpe_49k.json"))
+    groups = pack_pieces(pieces.withColumn("offset", F.lit("x")), 8).groupBy(F.shiftright("sequence_id", 32).alias("group")).count().collect()
+    assert len(groups) == 8 and all(450 < r["count"] < 550 for r in groups)
+
+
+def test_checksums_are_those_of_the_ids_in_their_place(spark, data_root):
+    library = Tokenizer.from_str(tokenizer_spec("word_bpe_49k.json"))
+    texts = {r.doc_id: r.text for r in spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").collect()}
+    ids = {i: np.array([*library.encode(t or "", add_special_tokens=False).ids, 1], "<u4") for i, t in texts.items()}
+    got = packed_documents(spark, f"{data_root}/sf0.001").collect()
+    assert sum(r.length for r in got) == sum(map(len, ids.values()))
+    assert all(r.ids_crc32 == zlib.crc32(ids[r.doc_id][r.start:r.start + r.length].tobytes()) for r in got)
+
+
+@pytest.mark.parametrize("text", ["x" * 1_000_000 + " end of it" * 20_000, "word " * 30_000 + "ab" * 300_000 + " word" * 30_000])
+def test_long_runs_take_time_in_proportion(text):
+    encoder = PieceEncoder(tokenizer_spec("byte_bpe_50k.json"))
+    begun = time.process_time()
+    found = token_counts(pa.array([text]), encoder).tolist()
+    spent = time.process_time() - begun
+    begun = time.process_time()
+    assert found == [len(encoder.tokenizer.encode(text, add_special_tokens=False).ids)]
+    assert spent < 3 * (time.process_time() - begun) + 1
