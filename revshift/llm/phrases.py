@@ -51,7 +51,10 @@ def phrase_counts(texts: DataFrame, least: int = 10, longest: int = 3, shards: i
     rows = saved(texts.select("group", "text", F.pmod(F.monotonically_increasing_id(), F.lit(shards)).cast("int").alias("shard")), "shard")
     since, step, last, scans = np.full(SPOTS, _NEVER, np.uint8), 0, -1, []
     while step <= last + shards:
-        scan = _scan(rows.where(F.col("shard") == step % shards), spark.sparkContext.broadcast(since), step, shards, longest)
+        known = spark.sparkContext.broadcast(since)
+        scan = _scan(rows.where(F.col("shard") == step % shards), known, step, shards, longest)
+        # The scan is stored, so nothing needs the old table again.
+        known.destroy()
         scans.append(scan)
         for size, reached in _reached(scan, share):
             new = reached & (since == _NEVER)
