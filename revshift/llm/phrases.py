@@ -17,13 +17,17 @@ from revshift.sources.shared import saved
 from revshift.sources.tables import read_table
 
 #: Shards of the texts, scanned in turn. New phrases start with the next shard, not the next pass.
-SHARDS = 4
+SHARDS = 3
 #: Phrases are hashed into so many spots to tell whether one has reached the threshold.
 SPOTS = 1 << 24
+#: Bytes of text whose phrases are counted at once.
+PART = 8 << 20
 #: Phrases listed for each group.
 LISTED = 2000
 
 _NEVER = 255
+#: Stands between group and phrase where both are one key. No phrase holds it.
+_GAP = "\t "
 _BREAK = np.isin(np.arange(256), [*b".,;:!?", *range(0x0A, 0x0E)])
 _WORD = ~(_BREAK | np.isin(np.arange(256), [0x20, 0x09]))
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -67,8 +71,11 @@ def phrase_counts(texts: DataFrame, least: int = 10, longest: int = 3, shards: i
     def has_reached(spots: pa.Array) -> pa.Array:
         return pa.array(shared.value[spots.to_numpy()] != _NEVER)
 
-    phrases = counted.where(has_reached("spot")).groupBy("group", "phrase", "size").agg(F.sum("times").alias("times")).where(F.col("times") >= least)
-    return saved(phrases), saved(counted.where("size = 1").groupBy("group").agg(F.sum("times").alias("n")))
+    phrase = F.substring_index("key", _GAP, -1)
+    group = F.expr(f"left(key, length(key) - length(substring_index(key, '{_GAP}', -1)) - {len(_GAP)})")
+    phrases = counted.where(has_reached("spot")).groupBy("key", "size").agg(F.sum("times").alias("times")).where(F.col("times") >= least)
+    words = counted.where("size = 1").select(group.alias("group"), "times")
+    return saved(phrases.select(group.alias("group"), phrase.alias("phrase"), "size", "times")), saved(words.groupBy("group").agg(F.sum("times").alias("n")))
 
 
 def _scan(rows: DataFrame, since, step: int, shards: int, longest: int) -> DataFrame:
@@ -76,11 +83,11 @@ def _scan(rows: DataFrame, since, step: int, shards: int, longest: int) -> DataF
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in parts(batch, "text"):
+            for part in parts(batch, "text", PART):
                 yield from _counts(part, since.value, step, shards, longest)
 
-    found = rows.select("group", "text").mapInArrow(count, "group string, phrase string, size int, spot int, times long")
-    return saved(found.groupBy("group", "phrase", "size", "spot").agg(F.sum("times").alias("times")))
+    found = rows.select("group", "text").mapInArrow(count, "key string, size int, spot int, times long")
+    return saved(found.groupBy("key", "size", "spot").agg(F.sum("times").alias("times")))
 
 
 def _counts(part: pa.RecordBatch, since: np.ndarray, step: int, shards: int, longest: int) -> Iterator[pa.RecordBatch]:
@@ -95,6 +102,7 @@ def _counts(part: pa.RecordBatch, since: np.ndarray, step: int, shards: int, lon
     row = np.searchsorted(bounds, starts, "right") - 1
     groups = part.column("group").dictionary_encode()
     group, groups = groups.indices.to_numpy().astype(np.int64)[row], groups.dictionary
+    heads = pc.binary_join_element_wise(groups.cast(words.type), pa.scalar(_GAP[:-1], words.type), pa.scalar("", words.type))
     piece = np.cumsum(_BREAK[data])[starts]
     joined = (row[1:] == row[:-1]) & (piece[1:] == piece[:-1])
 
@@ -118,8 +126,8 @@ def _counts(part: pa.RecordBatch, since: np.ndarray, step: int, shards: int, lon
         first = counted[first]
         for lo in range(0, len(first), 1 << 16):
             few = first[lo:lo + (1 << 16)]
-            phrase = pc.binary_join_element_wise(*(words.take(pa.array(code[few + i])) for i in range(size)), pa.scalar(" ", words.type))
-            yield pa.record_batch({"group": groups.take(pa.array(group[few])).cast(pa.string()), "phrase": phrase.cast(pa.string()), "size": pa.array(np.full(len(few), size, np.int32)),
+            key = pc.binary_join_element_wise(heads.take(pa.array(group[few])), *(words.take(pa.array(code[few + i])) for i in range(size)), pa.scalar(" ", words.type))
+            yield pa.record_batch({"key": key.cast(pa.string()), "size": pa.array(np.full(len(few), size, np.int32)),
                                    "spot": pa.array(_spots(runs[few]).astype(np.int32)), "times": pa.array(times[lo:lo + (1 << 16)])})
 
 
