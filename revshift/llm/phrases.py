@@ -65,15 +65,16 @@ def phrase_counts(texts: DataFrame, least: int = 10, longest: int = 3, shards: i
             since[new] = step
             last = step if size < longest and new.any() else last
         step += 1
-    counted, shared = reduce(DataFrame.unionByName, scans), spark.sparkContext.broadcast(since)
-
-    @F.arrow_udf("boolean")
-    def has_reached(spots: pa.Array) -> pa.Array:
-        return pa.array(shared.value[spots.to_numpy()] != _NEVER)
-
+    counted = reduce(DataFrame.unionByName, scans)
+    # 64 spots to a number, SPOTS / 64 numbers at most.
+    bits = np.packbits(since != _NEVER, bitorder="little").view(np.int64)
+    block = np.flatnonzero(bits)
+    blocks = F.broadcast(spark.createDataFrame(pa.table({"block": block.astype(np.int32), "bits": bits[block]}), "block int, bits long"))
+    reached = (counted.withColumn("block", F.shiftright("spot", 6)).join(blocks, "block")
+               .where(F.expr("shiftrightunsigned(bits, spot & 63) & 1") == 1))
     phrase = F.substring_index("key", _GAP, -1)
     group = F.expr(f"left(key, length(key) - length(substring_index(key, '{_GAP}', -1)) - {len(_GAP)})")
-    phrases = counted.where(has_reached("spot")).groupBy("key", "size").agg(F.sum("times").alias("times")).where(F.col("times") >= least)
+    phrases = reached.groupBy("key", "size").agg(F.sum("times").alias("times")).where(F.col("times") >= least)
     words = counted.where("size = 1").select(group.alias("group"), "times")
     return saved(phrases.select(group.alias("group"), phrase.alias("phrase"), "size", "times")), saved(words.groupBy("group").agg(F.sum("times").alias("n")))
 
@@ -96,27 +97,28 @@ def _counts(part: pa.RecordBatch, since: np.ndarray, step: int, shards: int, lon
     starts, ends = word_spans(data, bounds, _WORD)
     if not len(starts):
         return
-    letters = pa.py_buffer(data[_WORD[data]])
-    words = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(np.concatenate([[0], np.cumsum(ends - starts)])), letters).dictionary_encode()
-    code, words = words.indices.to_numpy().astype(np.int64), words.dictionary
     row = np.searchsorted(bounds, starts, "right") - 1
     groups = part.column("group").dictionary_encode()
     group, groups = groups.indices.to_numpy().astype(np.int64)[row], groups.dictionary
-    heads = pc.binary_join_element_wise(groups.cast(words.type), pa.scalar(_GAP[:-1], words.type), pa.scalar("", words.type))
+    heads = pc.binary_join_element_wise(groups.cast(pa.large_string()), pa.scalar(_GAP[:-1], pa.large_string()), pa.scalar("", pa.large_string()))
     piece = np.cumsum(_BREAK[data])[starts]
     joined = (row[1:] == row[:-1]) & (piece[1:] == piece[:-1])
 
-    token = _string_hashes(words)[code]
-    runs = mixed(token + _string_hashes(groups)[group] * _FACTOR)
+    token = word_hashes(data, starts, ends)
+    letters, letters_from = text_bytes(groups)
+    runs = mixed(token + word_hashes(letters, letters_from[:-1], letters_from[1:])[group] * _FACTOR)
     # For the run of words from each place on: whether it lies in one piece, and at which step it may be counted from.
-    whole, start = np.ones(len(code), bool), np.full(len(code), -1, np.int16)
+    whole, start, found = np.ones(len(starts), bool), np.full(len(starts), -1, np.int16), []
     for size in range(1, longest + 1):
         if size > 1:
             reached = np.where(whole, since[_spots(runs)], _NEVER).astype(np.int16)
             whole = np.append(joined & whole[1:], False)
             start = np.maximum(reached, np.append(reached[1:], _NEVER))
             runs = mixed(runs * _FACTOR + np.roll(token, 1 - size))
-        counted = np.flatnonzero(whole & (start < step) & (step <= start + shards))
+        found.append((size, np.flatnonzero(whole & (start < step) & (step <= start + shards)), _spots(runs).astype(np.int32)))
+
+    code, words = _numbered(data, starts, ends, found)
+    for size, counted, spots in found:
         ids = group[counted]
         for i in range(size):
             if len(ids) and ids.max() >= 2**62 // len(words):
@@ -128,12 +130,24 @@ def _counts(part: pa.RecordBatch, since: np.ndarray, step: int, shards: int, lon
             few = first[lo:lo + (1 << 16)]
             key = pc.binary_join_element_wise(heads.take(pa.array(group[few])), *(words.take(pa.array(code[few + i])) for i in range(size)), pa.scalar(" ", words.type))
             yield pa.record_batch({"key": key.cast(pa.string()), "size": pa.array(np.full(len(few), size, np.int32)),
-                                   "spot": pa.array(_spots(runs[few]).astype(np.int32)), "times": pa.array(times[lo:lo + (1 << 16)])})
+                                   "spot": pa.array(spots[few]), "times": pa.array(times[lo:lo + (1 << 16)])})
 
 
-def _string_hashes(strings: pa.Array) -> np.ndarray:
-    data, bounds = text_bytes(strings)
-    return word_hashes(data, bounds[:-1], bounds[1:])
+def _numbered(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, found: list) -> tuple[np.ndarray, pa.Array]:
+    """The words of the runs that are counted, and each one's number by place. Late scans count few."""
+    used = np.zeros(len(starts), bool)
+    for size, counted, _ in found:
+        for i in range(size):
+            used[counted + i] = True
+    edges = np.zeros(len(data) + 1, np.int8)
+    edges[starts[used]] += 1
+    edges[ends[used]] -= 1
+    letters = data[np.cumsum(edges[:-1], dtype=np.int8).astype(bool)]
+    offsets = np.concatenate([[0], np.cumsum((ends - starts)[used])])
+    words = pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(letters)).dictionary_encode()
+    code = np.zeros(len(starts), np.int64)
+    code[used] = words.indices.to_numpy()
+    return code, words.dictionary
 
 
 def _spots(runs: np.ndarray) -> np.ndarray:
@@ -170,15 +184,16 @@ def collocations(documents: DataFrame, group_column: str = "lang", text_column:
     """
     texts = documents.select(F.coalesce(F.col(group_column).cast("string"), F.lit("und")).alias("group"), F.col(text_column).alias("text"))
     phrases, totals = phrase_counts(texts, least)
-    keyed = phrases.select(F.struct("group", "phrase").alias("key"), F.col("times"))
+    keyed = phrases.select(F.concat("group", F.lit(_GAP), "phrase").alias("key"), F.col("times"))
     longer = phrases.where("size > 1")
     words = F.split("phrase", " ", -1)
 
     def piece(start, length):
-        return F.struct("group", F.array_join(F.slice(words, start, length), " ").alias("phrase"))
+        return F.array_join(F.slice(words, start, length), " ")
 
     cuts = longer.select("group", "phrase", "size", F.col("times").alias("a"), F.explode(F.sequence(F.lit(1), F.col("size") - 1)).alias("k"))
-    cuts = cuts.select("group", "phrase", "a", "k", piece(F.lit(1), F.col("k")).alias("left"), piece(F.col("k") + 1, F.col("size") - F.col("k")).alias("right"))
+    cuts = cuts.select("group", "phrase", "a", "k", F.concat("group", F.lit(_GAP), piece(F.lit(1), F.col("k"))).alias("left"),
+                       F.concat("group", F.lit(_GAP), piece(F.col("k") + 1, F.col("size") - F.col("k"))).alias("right"))
     for side, name in (("left", "l"), ("right", "r")):
         cuts = saved(with_values(cuts, keyed.select(F.col("key").alias(side), F.col("times").alias(name)), side, name).drop(side))
     a, l, r = (F.col(c).cast("decimal(16,0)") for c in "alr")
@@ -186,8 +201,8 @@ def collocations(documents: DataFrame, group_column: str = "lang", text_column:
     cuts = cuts.withColumn("whole", (a * a * F.lit(1_000_000).cast("decimal(7,0)")).cast("decimal(38,0)")).withColumn("parts", l * r)
     scored = cuts.groupBy("group", "phrase", "a").agg(F.min(F.struct(F.expr("whole div parts").alias("score"), "k", "l", "r")).alias("cut"))
 
-    inner = longer.where("size > 2").select("group", "times", F.explode(F.array(piece(F.lit(1), F.col("size") - 1), piece(F.lit(2), F.col("size") - 1))).alias("inner"))
-    inner = inner.groupBy(F.col("inner.group").alias("group"), F.col("inner.phrase").alias("phrase")).agg(F.max("times").alias("longest"))
+    inner = longer.where("size > 2").select("group", "times", F.explode(F.array(piece(F.lit(1), F.col("size") - 1), piece(F.lit(2), F.col("size") - 1))).alias("phrase"))
+    inner = inner.groupBy("group", "phrase").agg(F.max("times").alias("longest"))
     kept = scored.join(inner, ["group", "phrase"], "left").where(F.coalesce(100 * F.col("longest") < 50 * F.col("a"), F.lit(True)))
     kept = kept.select("group", "phrase", "a", "cut.l", "cut.r", "cut.score")
 
