@@ -128,7 +128,8 @@ def bridging_accounts_quarterly(spark: SparkSession, source_dir: str, as_of=None
     return bridging_accounts(spark, source_dir, "quarter")
 
 
-def _agreements(spark, source_dir) -> DataFrame:
+def minimum_terms(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Agreements with a minimum term, with its first day and the day it ends."""
     ag = read_table(spark, source_dir, "agreement_item", [
         "id", "subscription_id", "start_dt", "end_dt", "calculated_minimum_term_end_dt", "minimum_term_months"])
     return (ag.where(F.col("minimum_term_months") > 0)
@@ -141,7 +142,7 @@ def contract_end_outlook(spark: SparkSession, source_dir: str, as_of=None) -> Da
     from revshift.functions.dates import today_utc
     import datetime as _dt
     a = today_utc() if as_of is None else (_dt.date.fromisoformat(as_of) if isinstance(as_of, str) else as_of)
-    ag = _agreements(spark, source_dir).where(
+    ag = minimum_terms(spark, source_dir).where(
         (F.col("contract_start_date") <= F.lit(a)) & (F.lit(a) < F.col("contract_end_date")))
     per_sub = ag.groupBy("subscription_id").agg(F.max("contract_end_date").alias("term_end"))
     return (per_sub.groupBy(F.last_day("term_end").alias("contract_end_month"))
@@ -151,7 +152,7 @@ def contract_end_outlook(spark: SparkSession, source_dir: str, as_of=None) -> Da
 def contracts_added_monthly(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
     """Agreements starting within a month and still in force at its end."""
     grid = BB_MONTHLY.grid(as_of)
-    ag = _agreements(spark, source_dir)
+    ag = minimum_terms(spark, source_dir)
     k = grid.index_of(F.col("contract_start_date"))
     ag = ag.withColumn("_k", k).where((F.col("_k") >= 0) & (F.col("_k") < grid.size))
     ag = ag.withColumn("period_start", grid.period_start_of(F.col("_k"))).withColumn("event_dt", grid.event_dt_of(F.col("_k")))

@@ -34,8 +34,8 @@ from revshift.operators.dedupe import rank_one, window_rank
 from revshift.operators.lookback import add_lags
 from revshift.operators.periods import PeriodGrid
 from revshift.plans import inputs
-from revshift.plans.stages import stage
-from revshift.sources.schemas import ATTRIBUTE_COLUMNS
+from revshift.plans.stages import kept, stage
+from revshift.sources.schemas import ATTRIBUTE_COLUMNS, SOURCE_SCHEMAS
 from revshift.sources.shared import saved
 from revshift.sources.tables import read_table
 
@@ -313,9 +313,14 @@ def bb_revenue_change_from_base(spark: SparkSession, source_dir: str, base: Data
 
 
 def bb_revenue_change(spark: SparkSession, source_dir: str, opts: BbOptions, as_of=None) -> DataFrame:
-    """The whole job; the base table is kept as a session stage and read back."""
-    base = stage(bb_base(spark, source_dir, opts, as_of), f"bb_base_{opts.grain}")
-    return bb_revenue_change_from_base(spark, source_dir, base, opts)
+    """The whole job, from the session's base table."""
+    return bb_revenue_change_from_base(spark, source_dir, kept_bb_base(spark, source_dir, opts, as_of), opts)
+
+
+def kept_bb_base(spark: SparkSession, source_dir: str, opts: BbOptions, as_of=None) -> DataFrame:
+    """The base table, made once in a session for the job and all reports on it."""
+    tables, name = [t for t in SOURCE_SCHEMAS if t not in ("subscription_tv", "contact_monthly")], f"bb_base_{opts.grain}"
+    return kept(spark, name, source_dir, tables, lambda: stage(bb_base(spark, source_dir, opts, as_of), name), opts, opts.grid(as_of))
 
 
 # ------------------------------------------------------------ registered queries

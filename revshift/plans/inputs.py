@@ -99,6 +99,15 @@ def contracts_at(spark: SparkSession, source_dir: str, grid: PeriodGrid, subscri
         F.col("created_dt").alias("c_created"), "c_start", "c_end")
 
 
+def live_offers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Active offers of a known type, without price protection."""
+    of = read_table(spark, source_dir, "offer_history", [
+        "account_number", "portfolio_id", "subscription_id", "offer_detail_id",
+        "effective_from_dt", "effective_to_dt", "discount_type", "active_flag",
+        "in_contract_offer_flag", "discount_value"])
+    return of.where((F.col("discount_type") != "PRICE PROTECTION") & F.col("active_flag"))
+
+
 def offers_at(spark: SparkSession, source_dir: str, grid: PeriodGrid, subscriptions: DataFrame | None = None) -> DataFrame:
     """Live discounts at each grid end, each as a negative amount ``v``.
 
@@ -107,11 +116,7 @@ def offers_at(spark: SparkSession, source_dir: str, grid: PeriodGrid, subscripti
     (one column, subscription_id) keeps only their offers. Unlike an account,
     a subscription never has a large share of all offers.
     """
-    of = read_table(spark, source_dir, "offer_history", [
-        "account_number", "portfolio_id", "subscription_id", "offer_detail_id",
-        "effective_from_dt", "effective_to_dt", "discount_type", "active_flag",
-        "in_contract_offer_flag", "discount_value"])
-    of = of.where((F.col("discount_type") != "PRICE PROTECTION") & F.col("active_flag"))
+    of = live_offers(spark, source_dir)
     if subscriptions is not None:
         of = of.join(subscriptions, ["subscription_id"], "left_semi")
     of = of.withColumn("v", F.round(-F.coalesce(F.col("discount_value"), F.lit(0).cast("decimal(18,2)")), 2))

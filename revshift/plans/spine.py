@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from revshift.operators.periods import PeriodGrid
 from revshift.plans import inputs
 from revshift.plans.bb import BB_MONTHLY, BB_QUARTERLY, bb_eligible_accounts
-from revshift.plans.stages import stage
+from revshift.plans.stages import kept
+from revshift.sources.shared import saved
 from revshift.plans.tv import TV_MONTHLY, TV_QUARTERLY, TV_WEEKLY, tv_eligible_accounts
 
 
@@ -58,12 +59,14 @@ def bb_spine(spark, source_dir, opts, as_of=None) -> DataFrame:
 
 def tv_spine_quarterly(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
     """Every eligible TV pair at every quarter end, kept as session stage ``tv_spine_quarterly``."""
-    return stage(tv_spine(spark, source_dir, TV_QUARTERLY, as_of), "tv_spine_quarterly")
+    return kept(spark, "tv_spine_quarterly", source_dir, ["subscription_tv"],
+                lambda: saved(tv_spine(spark, source_dir, TV_QUARTERLY, as_of)), TV_QUARTERLY.grid(as_of))
 
 
 def bb_spine_monthly(spark: SparkSession, source_dir: str, as_of=None) -> DataFrame:
     """Every eligible broadband pair at every month, kept as session stage ``bb_spine_monthly``."""
-    return stage(bb_spine(spark, source_dir, BB_MONTHLY, as_of), "bb_spine_monthly")
+    return kept(spark, "bb_spine_monthly", source_dir, ["subscription_broadband"],
+                lambda: saved(bb_spine(spark, source_dir, BB_MONTHLY, as_of)), BB_MONTHLY.grid(as_of))
 
 
 def _active_pairs_at(versions: DataFrame, grid: PeriodGrid, closed: bool) -> DataFrame:

@@ -1,29 +1,14 @@
-"""Session stages and working folders.
-
-A stage that later steps read several times is kept for the session as a
-temp view. When the cluster names a shared ``spark.checkpoint.dir`` the
-stage is checkpointed there, which cuts lineage so a lost executor does not
-force a recompute from the sources; otherwise it is persisted (memory and
-disk), and a lost block is recomputed from lineage.
-"""
+"""Results that several queries of a session share."""
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+import hashlib
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from revshift.sources.shared import shared_dir
-
-
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    d = spark.sparkContext.getCheckpointDir()
-    if d:
-        return d
-    conf = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if conf:
-        spark.sparkContext.setCheckpointDir(conf)
-        return spark.sparkContext.getCheckpointDir()
-    return None
+from revshift.sources.tables import table_stamp
 
 
 def work_dir(spark: SparkSession) -> str:
@@ -32,11 +17,23 @@ def work_dir(spark: SparkSession) -> str:
 
 
 def stage(df: DataFrame, name: str) -> DataFrame:
-    """Keep ``df`` as a session stage named ``name`` and return it."""
-    spark = df.sparkSession
-    if checkpoint_dir(spark) is not None:
-        df = df.checkpoint(eager=True)
-    else:
-        df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    """Store ``df`` in the shared folder and return it; it is also the temporary view ``name``."""
+    shared_dir(df.sparkSession)
+    df = df.checkpoint(eager=True)
     df.createOrReplaceTempView(name)
     return df
+
+
+def kept(spark: SparkSession, name: str, source_dir: str, tables: list[str], build: Callable[[], DataFrame], *parameters) -> DataFrame:
+    """The session's result ``name``; ``build`` makes and stores it when it is first asked for.
+
+    It is found again as long as the parameters and the source tables (their
+    place, size and time of change) are the same. The one asked for last is also
+    the temporary view ``name``.
+    """
+    facts = repr([name, source_dir, [table_stamp(spark, source_dir, t) for t in tables], parameters])
+    view = f"{name}_{hashlib.sha256(facts.encode()).hexdigest()[:16]}"
+    if not spark.catalog.tableExists(view):
+        build().createOrReplaceTempView(view)
+    spark.table(view).createOrReplaceTempView(name)
+    return spark.table(view)

@@ -41,7 +41,7 @@ from revshift.operators.dedupe import top_one, window_rank
 from revshift.operators.lookback import add_lags
 from revshift.operators.periods import PeriodGrid
 from revshift.plans import inputs
-from revshift.plans.stages import stage
+from revshift.plans.stages import kept, stage
 from revshift.sources.schemas import COUNTER_COLUMNS, ROUTE_COLUMNS
 from revshift.sources.shared import saved
 from revshift.sources.tables import read_table
@@ -375,10 +375,14 @@ def tv_revenue_change_from_base(base: DataFrame, opts: TvOptions) -> DataFrame:
 
 
 def tv_revenue_change(spark: SparkSession, source_dir: str, opts: TvOptions, as_of=None) -> DataFrame:
-    """The whole job. The base table is kept as a session stage, as the job
-    writes it once and reads it back for state, portfolio and facts."""
-    base = stage(tv_base(spark, source_dir, opts, as_of), f"tv_base_{opts.grain}")
-    return tv_revenue_change_from_base(base, opts)
+    """The whole job, from the session's base table."""
+    return tv_revenue_change_from_base(kept_tv_base(spark, source_dir, opts, as_of), opts)
+
+
+def kept_tv_base(spark: SparkSession, source_dir: str, opts: TvOptions, as_of=None) -> DataFrame:
+    """The base table, made once in a session for the job and all reports on it."""
+    tables, name = ["subscription_tv", "agreement_item", "offer_history", "account_history", "contact_monthly"], f"tv_base_{opts.grain}"
+    return kept(spark, name, source_dir, tables, lambda: stage(tv_base(spark, source_dir, opts, as_of), name), opts, opts.grid(as_of))
 
 
 # ------------------------------------------------------------ registered queries

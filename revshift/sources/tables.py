@@ -31,3 +31,10 @@ def read_table(spark: SparkSession, source_dir: str, name: str, columns=None) ->
             raise ValueError(f"table {name} lacks columns {missing}")
         df = df.select(*columns)
     return df
+
+
+def table_stamp(spark: SparkSession, source_dir: str, name: str) -> tuple[int, int]:
+    """Size and time of change of a source table, in any store that Spark reads."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(source_dir, name))
+    store = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return store.getContentSummary(path).getLength(), store.getFileStatus(path).getModificationTime()

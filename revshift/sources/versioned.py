@@ -16,6 +16,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def _folder_names(spark: SparkSession, path: str) -> list[str]:
@@ -44,14 +45,15 @@ def write_version(df: DataFrame, table: str, build: bool) -> None:
     df.hint("rebalance", F.col("event_dt")).write.partitionBy("event_dt").parquet(f"{table}/{name}")
 
 
-def read_versions(spark: SparkSession, table: str) -> DataFrame | None:
+def read_versions(spark: SparkSession, table: str, schema: StructType | None = None) -> DataFrame | None:
     """The table's current rows, or None if it holds none.
 
-    The files are fixed when this is called: later versions don't change what
-    the result reads.
+    With ``schema``, a table that was written without rows is an empty result
+    of that kind. The files are fixed when this is called: later versions don't
+    change what the result reads.
     """
-    newest = {}
-    for version in _versions(spark, table):
+    newest, versions = {}, _versions(spark, table)
+    for version in versions:
         for name in _folder_names(spark, f"{table}/{version}"):
             if name.startswith("event_dt="):
                 newest[name] = version
@@ -60,4 +62,4 @@ def read_versions(spark: SparkSession, table: str) -> DataFrame | None:
         held = [dt.date.fromisoformat(name.split("=")[1]) for name, v in newest.items() if v == version]
         rows = spark.read.parquet(f"{table}/{version}").where(F.col("event_dt").isin(held))
         out = rows if out is None else out.unionByName(rows)
-    return out
+    return spark.createDataFrame([], schema) if out is None and versions and schema is not None else out

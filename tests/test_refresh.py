@@ -46,6 +46,17 @@ def test_refresh_catches_up_two_months(spark, data_root, scale):
             got = rows_spark(stored[name].select(*df.columns))[1]
             assert got == want, (name, month)
 
+    # The last rows carried on for two months are those of all stored months together.
+    for name, select in ((refresh.TV_BASE, refresh.tv_last_rows), (refresh.BB_BASE, refresh.bb_last_rows)):
+        want = select(refresh.read_months(spark, tables, name))
+        got = read_versions(spark, f"{tables}/{name}_last_rows").where("event_dt = '2026-12-31'").drop("event_dt").withColumnRenamed("row_dt", "event_dt")
+        assert want.count() > 0 and want.exceptAll(got.select(want.columns)).isEmpty() and got.select(want.columns).exceptAll(want).isEmpty()
+
+    # A retried run of the same month replaces it and adds no earlier rows twice.
+    counts = {n: refresh.read_months(spark, tables, n).count() for n in refresh.MONTHLY_TABLES}
+    refresh.refresh_month(spark, source, tables, refresh.newest_closed_month_end("2026-12-31"))
+    assert {n: refresh.read_months(spark, tables, n).count() for n in refresh.MONTHLY_TABLES} == counts
+
 
 def test_account_gaining_a_portfolio_changes_earlier_months(spark, data_root):
     """Every stored month then equals a full rebuild, the earlier ones too."""
@@ -99,17 +110,6 @@ def test_a_missing_source_column_stops_before_any_write(spark, data_root):
     assert os.listdir(tables) == []
 
 
-def test_repeated_month_keeps_one_copy(spark, data_root):
-    source = _source(data_root, "odd")
-    tables = tempfile.mkdtemp(prefix="revshift-test-tables-")
-    refresh.build_monthly_tables(spark, source, tables, "2026-11-30")
-    refresh.refresh_monthly_tables(spark, source, tables, "2026-12-31")
-    counts = {n: refresh.read_months(spark, tables, n).count() for n in refresh.MONTHLY_TABLES}
-    # A retried run of the same month replaces it and adds no earlier rows twice.
-    refresh.refresh_month(spark, source, tables, refresh.newest_closed_month_end("2026-12-31"))
-    assert {n: refresh.read_months(spark, tables, n).count() for n in refresh.MONTHLY_TABLES} == counts
-
-
 def test_written_job_tables_read_back_whole(spark, data_root):
     source = _source(data_root, "odd")
     tables = tempfile.mkdtemp(prefix="revshift-test-tables-")
