@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from functools import cache
 from typing import NamedTuple
@@ -26,15 +27,18 @@ PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserv
 LICENSES = [
     ("apache-1.1", "apache", r"apache (?:software )?(?:license )?(?:v|version )?1 1"),
     ("apache-2.0", "apache", r"apache (?:software )?(?:license )?(?:v|version )?2(?: 0)?"),
-    ("mit", "mit", r"(?:the )?mit(?: expat)?"),
+    ("apache", "apache", r"apache(?: software)?"),
+    ("mit", "mit", r"(?:the )?mit(?: expat)?(?! (?:press|imprint|university|media|sloan|technology))"),
     ("isc", "isc", r"isc"),
     ("bsd-2-clause", "bsd", r"(?:simplified bsd|bsd 2 clause|2 clause bsd)"),
     ("bsd-3-clause", "bsd", r"(?:new bsd|modified bsd|bsd 3 clause|3 clause bsd)"),
     ("bsd-4-clause", "bsd", r"(?:original bsd|bsd 4 clause|4 clause bsd)"),
     ("0bsd", "bsd", r"(?:0bsd|zero clause bsd)"),
+    ("bsd", "bsd", r"bsd(?: style)?"),
     ("gpl-1.0", "gpl", r"gpl ?v?1(?: 0)?"),
     ("gpl-2.0", "gpl", r"gpl ?v?2(?: 0)?(?: only)?"),
     ("gpl-3.0", "gpl", r"gpl ?v?3(?: 0)?(?: only)?"),
+    ("gpl", "gpl", r"(?:gnu )?gpl"),
     ("gpl-2.0", "general public", r"gnu general public license (?:v|version )?2"),
     ("gpl-3.0", "general public", r"gnu general public license (?:v|version )?3"),
     ("lgpl-2.1", "lesser", r"(?:gnu )?lesser general public license (?:v|version )?2 1"),
@@ -67,6 +71,7 @@ LICENSES = [
     ("cc-by-nc", "noncommercial", r"(?:creative commons )?attribution noncommercial(?: [1-4] \d)?"),
     ("cc-by-nc-sa", "noncommercial", r"(?:creative commons )?attribution noncommercial sharealike(?: [1-4] \d)?"),
     ("cc-by-nd", "noderiv", r"(?:creative commons )?attribution noderiv(?:ative)?s(?: [1-4] \d)?"),
+    ("cc-by", "cc", r"cc by(?: [1-4] \d)?(?! (?:sa|nc|nd))"),
     ("cc-by-sa", "cc", r"cc by sa(?: [1-4] \d)?"),
     ("cc-by-nc", "cc", r"cc by nc(?: [1-4] \d)?"),
     ("cc-by-nc-sa", "cc", r"cc by nc sa(?: [1-4] \d)?"),
@@ -77,18 +82,36 @@ LICENSES = [
 #: How notices name a license, surest first, with how far each is to be trusted.
 NOTICES = [
     (r"spdx license identifier {}", 1.0),
-    (r"(?:licen[cs]ed|released|distributed|available|published) (?:to you )?under (?:the )?(?:terms of )?(?:the )?(?:gnu )?{}(?: licen[cs]e)?", 0.95),
+    (r"(?:licen[cs]ed|released|distributed|available|published) (?:to you )?under (?:the |an? )?(?:terms of )?(?:the )?(?:gnu )?{}(?: licen[cs]e)?", 0.95),
     (r"(?:subject to|governed by|see|under) (?:the )?(?:terms of )?(?:the )?{} licen[cs]e", 0.8),
     (r"{} licen[cs]e", 0.7),
     (r"licen[cs]e {}", 0.7),
 ]
 
-#: Notices that name no license from the list: keyword, label, pattern, trust.
+#: Notices with a wording of their own: keyword, label, pattern, trust. Most are the first words of a license or of the header it asks for.
 OTHER = [
-    ("public domain", "public-domain", r"(?:released|placed|dedicated) (?:in|into|to) the public domain", 0.9),
-    ("copyright", "copyright", r"copyright (?:c |© )?(?:19|20)\d\d", 0.6),
+    ("permission is hereby", "boost-1.0", r"permission is hereby granted free of charge to any person or organization obtaining a copy", 0.95),
     ("permission is hereby", "mit", r"permission is hereby granted free of charge to any person obtaining a copy", 0.95),
     ("redistribution and use", "bsd", r"redistribution and use in source and binary forms", 0.9),
+    ("permission to use", "isc", r"permission to use copy modify and or distribute this software for any purpose with or without fee", 0.95),
+    ("permission to use", "postgresql", r"permission to use copy modify and distribute this software and its documentation for any purpose without fee", 0.9),
+    ("apache license", "apache-2.0", r"apache license version 2 0(?: january 2004)?", 0.9),
+    ("free software", "agpl-3.0", r"free software you can redistribute it and or modify it under the terms of the gnu affero general public license", 0.96),
+    ("free software", "lgpl", r"free software you can redistribute it and or modify it under the terms of the gnu (?:lesser|library) general public license", 0.96),
+    ("free software", "gpl", r"free software you can redistribute it and or modify it under the terms of the gnu general public license", 0.96),
+    ("gnu general", "gpl-3.0", r"gnu general public license version 3 29 june 2007", 0.95),
+    ("gnu general", "gpl-2.0", r"gnu general public license version 2 june 1991", 0.95),
+    ("mozilla", "mpl-2.0", r"this source code form is subject to the terms of the mozilla public license v(?:ersion)? 2 0", 0.96),
+    ("eclipse", "epl-2.0", r"made available under the terms of the eclipse public license (?:v|v |version )?2 0", 0.96),
+    ("unencumbered", "unlicense", r"this is free and unencumbered software released into the public domain", 0.95),
+    ("held liable", "zlib", r"in no event will the authors be held liable for any damages arising from the use of this software", 0.9),
+    ("deed has", "cc0-1.0", r"associated a work with this deed has dedicated the work to the public domain", 0.95),
+    ("font software", "ofl-1.1", r"this font software is licensed under the sil open font license version 1 1", 0.96),
+    ("common development", "cddl-1.0", r"subject to the terms of the common development and distribution license", 0.96),
+    ("psf license", "python-2.0", r"psf license agreement", 0.9),
+    ("you want to public", "wtfpl", r"do what the \S+ you want to public license", 0.95),
+    ("public domain", "public-domain", r"(?:released|placed|dedicated) (?:in|into|to) the public domain", 0.9),
+    ("copyright", "copyright", r"copyright (?:c |© )?(?:19|20)\d\d", 0.6),
     ("without permission", "reserved", r"(?:no part of this|may not be (?:copied|reproduced|reprinted))(?: \S+){0,12} without permission", 0.8),
     ("proprietary", "proprietary", r"(?:confidential and proprietary|proprietary and confidential)", 0.8),
 ]
@@ -122,11 +145,14 @@ def detections(words: str) -> list[tuple[int, int, str, float]]:
             held[rule.keyword] = rule.keyword in words
         if held[rule.keyword]:
             found += [(-rule.trust, m.start() - m.end(), order, m.start(), m.end(), rule.label) for m in rule.pattern.finditer(words)]
+    # None of those kept lies within another, so their starts and ends have the same order: only neighbours can clash.
     kept: list[tuple[int, int, str, float]] = []
     for distrust, _, _, start, end, label in sorted(found):
-        if not any(s <= start and end <= e or start <= s and e <= end for s, e, _, _ in kept):
-            kept.append((start, end, label, -distrust))
-    return sorted(kept)
+        at = bisect_left(kept, (start,))
+        before, after = kept[max(0, at - 1):at], kept[at:at + 1]
+        if not any(e >= end for _, e, _, _ in before) and not any(e <= end or s == start for s, e, _, _ in after):
+            kept.insert(at, (start, end, label, -distrust))
+    return kept
 
 
 def with_licenses(documents: DataFrame, text_column: str = "text") -> DataFrame:
@@ -181,7 +207,9 @@ def _scan(texts: pa.Array) -> Iterator[tuple]:
             yield int(hi - lo), [], []
             continue
         base = bounds[row]
-        words = f" {' '.join(text[s:e].decode('utf-8', 'replace') for s, e in zip(starts[lo:hi] - base, ends[lo:hi] - base))} "
-        phrases = [(label, words.count(" ", 0, m.start())) for phrase, label in PHRASES.items() for m in re.finditer(f"(?<= ){phrase}(?= )", words)]
-        yield int(hi - lo), [(label, n - 1) for label, n in phrases], [
-            (label, words.count(" ", 0, s) - 1, words.count(" ", s, e) + 1, trust) for s, e, label, trust in detections(words)]
+        each = [text[s:e].decode("utf-8", "replace") for s, e in zip(starts[lo:hi] - base, ends[lo:hi] - base)]
+        words = f" {' '.join(each)} "
+        begins = np.cumsum([1, *(len(w) + 1 for w in each)])
+        phrases = [(label, m.start()) for phrase, label in PHRASES.items() for m in re.finditer(f"(?<= ){phrase}(?= )", words)]
+        notices = [(label, int(np.searchsorted(begins, s)), int(np.searchsorted(begins, e)), trust) for s, e, label, trust in detections(words)]
+        yield int(hi - lo), [(label, int(np.searchsorted(begins, s))) for label, s in phrases], [(label, s, e - s, trust) for label, s, e, trust in notices]
