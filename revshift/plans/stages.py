@@ -28,12 +28,15 @@ def kept(spark: SparkSession, name: str, source_dir: str, tables: list[str], bui
     """The session's result ``name``; ``build`` makes and stores it when it is first asked for.
 
     It is found again as long as the parameters and the source tables (their
-    place, size and time of change) are the same. The one asked for last is also
-    the temporary view ``name``.
+    place, size and time of change) are the same, and nobody has emptied the
+    shared folder. The one asked for last is also the temporary view ``name``.
     """
     facts = repr([name, source_dir, [table_stamp(spark, source_dir, t) for t in tables], parameters])
     view = f"{name}_{hashlib.sha256(facts.encode()).hexdigest()[:16]}"
-    if not spark.catalog.tableExists(view):
+    mark = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{shared_dir(spark)}/{view}")
+    store = mark.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not (spark.catalog.tableExists(view) and store.exists(mark)):
         build().createOrReplaceTempView(view)
+        store.create(mark).close()
     spark.table(view).createOrReplaceTempView(name)
     return spark.table(view)
