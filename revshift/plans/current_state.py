@@ -7,23 +7,24 @@ portfolio_id, status_code, catalogue_product_name, catalogue_product_price
 that order and is combined map-side, so a subscription with very many
 versions never sorts in one task.
 
-The table lives in a folder of snapshots. A merge reads the newest complete
-snapshot, takes the max per key over it and the new rows, and writes a new
-snapshot; because ``max`` is idempotent, merging the same rows again leaves
-the content unchanged, and a batch re-applied after a restart changes
-nothing.
+Subscriptions are spread over ``PARTS`` parts by a hash of their key, and the
+table lives in a folder of snapshots. A merge reads the newest copy of the parts
+that its rows belong to, takes the max per key over both, and writes these parts
+as a new snapshot; all others stay as they are. Because ``max`` is idempotent,
+merging the same rows again leaves the content unchanged, and a batch re-applied
+after a restart changes nothing.
 """
 
 from __future__ import annotations
 
-import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revshift.sources.shared import shared_dir
 from revshift.sources.tables import SUBSCRIPTION_TABLES, read_table
+from revshift.sources.versioned import folder_names
 
 STATE_COLUMNS = ["source", "subscription_id", "account_number", "portfolio_id", "effective_from_dt",
                  "effective_to_dt", "history_order", "status_code", "catalogue_product_name",
@@ -31,6 +32,8 @@ STATE_COLUMNS = ["source", "subscription_id", "account_number", "portfolio_id",
 _RANK = ["effective_from_dt", "history_order", "effective_to_dt", "account_number", "portfolio_id",
          "status_code", "catalogue_product_name", "catalogue_product_price"]
 KEY = ["source", "subscription_id"]
+#: Parts of the stored table. A batch rewrites only those that it touches.
+PARTS = 64
 
 
 def latest_versions(rows: DataFrame) -> DataFrame:
@@ -55,49 +58,47 @@ def subscription_current_state(spark: SparkSession, source_dir: str, as_of=None,
     returned; a new one in the session's shared folder if none is given.
     """
     state_dir = state_dir or f"{shared_dir(spark)}/current-state-{uuid.uuid4().hex}"
-    merge_state(spark, state_dir, tagged_versions(spark, source_dir))
-    return read_state(spark, state_dir)
+    rows = tagged_versions(spark, source_dir)
+    merge_state(spark, state_dir, rows)
+    state = read_state(spark, state_dir)
+    return state if state is not None else latest_versions(rows)
 
 
 # ------------------------------------------------------------ snapshot table
 
+def _part() -> Column:
+    return F.pmod(F.xxhash64(*KEY), F.lit(PARTS)).cast("int")
+
+
 def _snapshots(spark: SparkSession, state_dir: str) -> list[str]:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(state_dir)
-    fs = path.getFileSystem(conf)
-    if not fs.exists(path):
-        return []
-    done = []
-    for st in fs.listStatus(path):
-        name = st.getPath().getName()
-        if name.startswith("snapshot_") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            done.append(name)
-    return sorted(done)
-
-
-def read_state(spark: SparkSession, state_dir: str) -> DataFrame | None:
-    """The newest complete snapshot of the state table, or None."""
-    snaps = _snapshots(spark, state_dir)
-    if not snaps:
-        return None
-    return spark.read.parquet(os.path.join(state_dir, snaps[-1]))
-
-
-def merge_state(spark: SparkSession, state_dir: str, rows: DataFrame) -> str:
-    """Upsert ``rows`` (state columns) into the state table; returns the new snapshot path.
+    """Complete snapshots, oldest first."""
+    return [n for n in folder_names(spark, state_dir) if n.startswith("snapshot_") and "_SUCCESS" in folder_names(spark, f"{state_dir}/{n}")]
+
+
+def read_state(spark: SparkSession, state_dir: str, parts: list[int] | None = None) -> DataFrame | None:
+    """The state table as it is now, or some of its parts; None if it holds no row."""
+    wanted, newest = set(range(PARTS) if parts is None else parts), {}
+    for snapshot in reversed(_snapshots(spark, state_dir)):
+        for name in folder_names(spark, f"{state_dir}/{snapshot}"):
+            if name.startswith("part="):
+                newest.setdefault(int(name.split("=")[1]), f"{state_dir}/{snapshot}/{name}")
+        if wanted <= newest.keys():
+            break
+    paths = [path for part, path in sorted(newest.items()) if part in wanted]
+    return spark.read.parquet(*paths).select(STATE_COLUMNS) if paths else None
+
+
+def merge_state(spark: SparkSession, state_dir: str, rows: DataFrame) -> None:
+    """Upsert ``rows`` (state columns) into the state table.
 
     Each snapshot is numbered above the newest one, whoever wrote that. Merging
     rows again changes nothing, so a stream may replay a batch. Names also carry
     a random suffix, so a retry never touches an existing folder.
     """
-    current = read_state(spark, state_dir)
-    merged_input = rows.select(*STATE_COLUMNS)
-    if current is not None:
-        merged_input = current.select(*STATE_COLUMNS).unionByName(merged_input)
-    merged = latest_versions(merged_input)
-    snaps = _snapshots(spark, state_dir)
-    seq = int(snaps[-1].split("_")[1]) + 1 if snaps else 0
-    path = os.path.join(state_dir, f"snapshot_{seq:012d}_{uuid.uuid4().hex[:8]}")
-    merged.write.parquet(path)
-    return path
+    rows = rows.select(*STATE_COLUMNS)
+    touched = [r["part"] for r in rows.select(_part().alias("part")).distinct().collect()]
+    current = read_state(spark, state_dir, touched)
+    merged = latest_versions(rows if current is None else current.unionByName(rows)).withColumn("part", _part())
+    numbers = [int(n.split("_")[1]) for n in folder_names(spark, state_dir) if n.startswith("snapshot_")]
+    path = f"{state_dir}/snapshot_{max(numbers, default=-1) + 1:012d}_{uuid.uuid4().hex[:8]}"
+    merged.hint("rebalance", F.col("part")).write.partitionBy("part").parquet(path)

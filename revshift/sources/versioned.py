@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-def _folder_names(spark: SparkSession, path: str) -> list[str]:
+def folder_names(spark: SparkSession, path: str) -> list[str]:
     """Names in a folder of any store that Spark reads; none if it doesn't exist."""
     hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -28,7 +28,7 @@ def _folder_names(spark: SparkSession, path: str) -> list[str]:
 
 def _versions(spark: SparkSession, table: str) -> list[str]:
     """Complete versions since the last build, oldest first."""
-    names = [n for n in _folder_names(spark, table) if n.startswith("v") and "_SUCCESS" in _folder_names(spark, f"{table}/{n}")]
+    names = [n for n in folder_names(spark, table) if n.startswith("v") and "_SUCCESS" in folder_names(spark, f"{table}/{n}")]
     builds = [i for i, n in enumerate(names) if n.split("-")[1] == "build"]
     return names[builds[-1]:] if builds else names
 
@@ -40,7 +40,7 @@ def write_version(df: DataFrame, table: str, build: bool) -> None:
     period over several tasks.
     """
     spark = df.sparkSession
-    numbers = [int(n[1:].split("-")[0]) for n in _folder_names(spark, table) if n.startswith("v")]
+    numbers = [int(n[1:].split("-")[0]) for n in folder_names(spark, table) if n.startswith("v")]
     name = f"v{max(numbers, default=0) + 1:08d}-{'build' if build else 'update'}-{uuid.uuid4().hex[:8]}"
     df.hint("rebalance", F.col("event_dt")).write.partitionBy("event_dt").parquet(f"{table}/{name}")
 
@@ -54,7 +54,7 @@ def read_versions(spark: SparkSession, table: str, schema: StructType | None = N
     """
     newest, versions = {}, _versions(spark, table)
     for version in versions:
-        for name in _folder_names(spark, f"{table}/{version}"):
+        for name in folder_names(spark, f"{table}/{version}"):
             if name.startswith("event_dt="):
                 newest[name] = version
     out = None
