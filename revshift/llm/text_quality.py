@@ -41,7 +41,7 @@ def quality_rules(documents: DataFrame, id_column: str = "doc_id", text_column:
     ``max_documents`` of them.
 
     A null text has no words and fails. Rows without a host share one. Repeated
-    rows get the same verdict.
+    rows get the same verdict, and count once towards a line's limit.
     """
     text, key = F.coalesce(F.col(text_column), F.lit("")), F.xxhash64(text_column)
     inputs = {c: f"in_{i}" for i, c in enumerate(documents.columns)}
@@ -94,8 +94,8 @@ def common_lines(shared: DataFrame) -> DataFrame:
     Lines without a letter, such as years or rows of a table, are data and never common.
     """
     return (shared.where("letter").where(3 * F.col("own") > 2 * (F.col("n_words") - F.col("words")))
-            .groupBy(F.col("host").alias("common_host"), F.col("line").alias("common_line")).agg(F.sum("copies").alias("rows"), F.first("limit").alias("limit"))
-            .where(F.col("rows") > F.col("limit")).drop("rows", "limit"))
+            .groupBy(F.col("host").alias("common_host"), F.col("line").alias("common_line")).agg(F.count("*").alias("documents"), F.first("limit").alias("limit"))
+            .where(F.col("documents") > F.col("limit")).drop("documents", "limit"))
 
 
 def without_lines(text: Column, hashes: Column) -> Column:

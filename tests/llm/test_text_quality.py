@@ -64,6 +64,13 @@ def test_notices_of_several_lines_are_removed_though_copies_hold_them_too(spark)
     assert got[200].words_left == 2 and not got[200].kept
 
 
+def test_repeated_rows_count_once(spark):
+    rows = [(i, f"{unique_words(i, 12)}\nRead our terms of use", "shop") for i in range(8)]
+    for more, removed in ([], 0), ([(i, f"{unique_words(i, 12)}\nRead our terms of use", "shop") for i in range(8, 12)], 5):
+        got = quality_rules(spark.createDataFrame((rows + more) * 2, "doc_id long, text string, source string")).collect()
+        assert len(got) == 2 * len(rows + more) and {r.n_words - r.words_left for r in got} == {removed}
+
+
 def test_lines_of_numbers_stay(spark):
     rows = [(i, f"{unique_words(i, 12)}\n{2000 + i % 3}\n{i} {i * 7}.50\n{unique_words(-i, 3)}\nSeen {i * i} times", "shop") for i in range(1, 60)]
     got = quality_rules(spark.createDataFrame(rows, "doc_id long, text string, source string"), max_documents=15).withColumn(
