@@ -20,8 +20,6 @@ from revshift.sources.tables import read_table
 BANDS, WIDTH = 32, 5
 #: Rows of one band that are compared in one task. Larger bands are compared in blocks of this size.
 BLOCK_ROWS = 2000
-#: Ids sent to every executor at most (8 bytes each); more are joined by a shuffle.
-BROADCAST_IDS = 4_000_000
 
 _EMPTY = np.uint64(2**64 - 1)
 
@@ -85,10 +83,8 @@ def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _only(texts: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``texts`` with one of ``ids``; texts move only if the ids are too many to send around."""
-    ids = saved(ids)
-    few = ids.count() <= BROADCAST_IDS
-    return texts.join(F.broadcast(ids) if few else ids, "id", "left_semi")
+    """The rows of ``texts`` with one of ``ids``. The ids are stored, so Spark knows their size when it plans the join."""
+    return texts.join(saved(ids), "id", "left_semi")
 
 
 def _left_over(members: DataFrame, component: DataFrame, sets: DataFrame, percent: int, id_type: str) -> DataFrame:
