@@ -66,3 +66,13 @@ def test_recall_with_varying_lengths(spark, monkeypatch):
     for r in nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 100 == 0).collect():
         got[r.query_id].add(r.vec_id)
     assert sum(len(got[q] & {i for _, i in near}) for q, near in want.items()) >= 0.9 * 10 * len(want)
+
+
+def test_neighbours_do_not_depend_on_the_number_of_vectors(spark, monkeypatch):
+    """Vectors far from a query leave its neighbours as they are, also when they fill more than a block."""
+    monkeypatch.setattr(neighbours, "BLOCK_ROWS", 400)
+    draw = np.random.default_rng(5)
+    near = [(i, v.tolist()) for i, v in enumerate(draw.normal(size=(390, 64)))]
+    far = [(1000 + i, (v * 1000).tolist()) for i, v in enumerate(draw.normal(size=(50, 64)))]
+    few, many = (sorted(map(tuple, nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") < 40).collect())) for rows in (near, near + far))
+    assert few == many and len(few) == 400
