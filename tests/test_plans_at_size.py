@@ -5,10 +5,11 @@ import re
 
 import pytest
 
-from revshift.plans import asof, bb, customers, reports, revenue_reports, leaving_risk, tv
+from revshift.plans import bb, customers
 
 QUERIES = [
     bb.bb_base_monthly,
+    customers.discount_end_outlook,
 ]
 
 
