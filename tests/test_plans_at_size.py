@@ -6,6 +6,7 @@ import re
 import pytest
 
 from revshift.plans import bb, customers
+from revshift.plans.subscription_revenue import subscription_revenue_monthly
 
 QUERIES = [
     bb.bb_base_monthly,
@@ -29,3 +30,10 @@ def test_rows_of_each_month_are_not_broadcast(spark, data_root, query):
     plan = query(spark, os.path.join(data_root, "sf0.001"), as_of="2026-12-31")._jdf.queryExecution().executedPlan().toString()
     for part in broadcast_parts(plan):
         assert "Generate" not in part and "_monthly.parquet" not in part
+
+
+def test_revenue_is_kept_by_spans_of_months(spark, data_root):
+    source = os.path.join(data_root, "sf0.001")
+    months = subscription_revenue_monthly(spark, source, "2026-12-31").count()
+    assert spark.sql("select sum(last - first + 1) from subscription_revenue_spans").first()[0] == months
+    assert spark.table("subscription_revenue_spans").count() < months / 3
