@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from revshift.plans import bb, customers
+from revshift.plans import bb, customers, leaving_risk, reports, revenue_reports, tv
 from revshift.plans.subscription_revenue import subscription_revenue_monthly
 
 QUERIES = [
@@ -14,6 +14,12 @@ QUERIES = [
 ]
 
 
+# Queries whose rows for each period stay where their account, subscription or portfolio was dealt to.
+IN_PLACE = {
+    revenue_reports.broadband_margin_monthly: "account_number|subscription_id",
+}
+
+
 def broadcast_parts(plan: str) -> list[str]:
     """The text of each part of a plan that is broadcast."""
     lines, parts = plan.split("\n"), []
@@ -32,6 +38,13 @@ def test_rows_of_each_month_are_not_broadcast(spark, data_root, query):
         assert "Generate" not in part and "_monthly.parquet" not in part
 
 
+@pytest.mark.parametrize("query", IN_PLACE, ids=lambda q: q.__name__)
+def test_rows_are_not_moved_by_key_and_period(spark, data_root, query):
+    plan = query(spark, os.path.join(data_root, "sf0.001"), as_of="2026-12-31")._jdf.queryExecution().executedPlan().toString()
+    moves = [keys for keys in re.findall(r"Exchange hashpartitioning\((.*?)\), ", plan) if re.search(IN_PLACE[query], keys)]
+    assert moves and not [keys for keys in moves if re.search(r"\b(event_dt|_?k)#", keys)]
+
+
 def test_revenue_is_kept_by_spans_of_months(spark, data_root):
     source = os.path.join(data_root, "sf0.001")
     months = subscription_revenue_monthly(spark, source, "2026-12-31").count()
