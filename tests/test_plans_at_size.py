@@ -17,6 +17,7 @@ QUERIES = [
 # Queries whose rows for each period stay where their account, subscription or portfolio was dealt to.
 IN_PLACE = {
     revenue_reports.broadband_margin_monthly: "account_number|subscription_id",
+    revenue_reports.contract_end_outcomes_monthly: "account_number|subscription_id",
 }
 
 
