@@ -19,6 +19,7 @@ IN_PLACE = {
     revenue_reports.broadband_margin_monthly: "account_number|subscription_id",
     revenue_reports.contract_end_outcomes_monthly: "account_number|subscription_id",
     bb.bb_base_quarterly: "account_number|subscription_id",
+    bb.bb_revenue_change_monthly: "account_number|subscription_id",
 }
 
 
