@@ -20,6 +20,7 @@ IN_PLACE = {
     revenue_reports.contract_end_outcomes_monthly: "account_number|subscription_id",
     bb.bb_base_quarterly: "account_number|subscription_id",
     bb.bb_revenue_change_monthly: "account_number|subscription_id",
+    reports.tv_holding_dedupe_quarterly: "account_number|subscription_id",
 }
 
 
