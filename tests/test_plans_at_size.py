@@ -21,6 +21,7 @@ IN_PLACE = {
     bb.bb_base_quarterly: "account_number|subscription_id",
     bb.bb_revenue_change_monthly: "account_number|subscription_id",
     reports.tv_holding_dedupe_quarterly: "account_number|subscription_id",
+    reports.tv_movement_labels: "account_number|subscription_id",
 }
 
 
