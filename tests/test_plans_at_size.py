@@ -22,6 +22,7 @@ IN_PLACE = {
     bb.bb_revenue_change_monthly: "account_number|subscription_id",
     reports.tv_holding_dedupe_quarterly: "account_number|subscription_id",
     reports.tv_movement_labels: "account_number|subscription_id",
+    customers.customer_revenue_waterfall_monthly: "account_number|subscription_id",
 }
 
 
