@@ -23,6 +23,7 @@ IN_PLACE = {
     reports.tv_holding_dedupe_quarterly: "account_number|subscription_id",
     reports.tv_movement_labels: "account_number|subscription_id",
     customers.customer_revenue_waterfall_monthly: "account_number|subscription_id",
+    reports.bb_customer_attr_fill: "account_number|subscription_id",
 }
 
 
