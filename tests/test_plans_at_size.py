@@ -24,6 +24,7 @@ IN_PLACE = {
     reports.tv_movement_labels: "account_number|subscription_id",
     customers.customer_revenue_waterfall_monthly: "account_number|subscription_id",
     reports.bb_customer_attr_fill: "account_number|subscription_id",
+    bb.bb_revenue_change_quarterly: "account_number|subscription_id",
 }
 
 
