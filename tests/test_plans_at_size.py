@@ -25,6 +25,7 @@ IN_PLACE = {
     customers.customer_revenue_waterfall_monthly: "account_number|subscription_id",
     reports.bb_customer_attr_fill: "account_number|subscription_id",
     bb.bb_revenue_change_quarterly: "account_number|subscription_id",
+    reports.bb_revenue_bridge_monthly: "account_number|subscription_id",
 }
 
 
