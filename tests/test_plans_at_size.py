@@ -26,6 +26,7 @@ IN_PLACE = {
     reports.bb_customer_attr_fill: "account_number|subscription_id",
     bb.bb_revenue_change_quarterly: "account_number|subscription_id",
     reports.bb_revenue_bridge_monthly: "account_number|subscription_id",
+    reports.bb_previous_year_columns: "account_number|subscription_id",
 }
 
 
