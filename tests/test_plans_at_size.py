@@ -27,6 +27,7 @@ IN_PLACE = {
     bb.bb_revenue_change_quarterly: "account_number|subscription_id",
     reports.bb_revenue_bridge_monthly: "account_number|subscription_id",
     reports.bb_previous_year_columns: "account_number|subscription_id",
+    reports.bb_product_facts_monthly: "account_number|subscription_id",
 }
 
 
