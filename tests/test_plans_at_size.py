@@ -28,6 +28,7 @@ IN_PLACE = {
     reports.bb_revenue_bridge_monthly: "account_number|subscription_id",
     reports.bb_previous_year_columns: "account_number|subscription_id",
     reports.bb_product_facts_monthly: "account_number|subscription_id",
+    revenue_reports.tv_package_moves_monthly: "account_number|subscription_id",
 }
 
 
