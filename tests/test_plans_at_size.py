@@ -29,6 +29,7 @@ IN_PLACE = {
     reports.bb_previous_year_columns: "account_number|subscription_id",
     reports.bb_product_facts_monthly: "account_number|subscription_id",
     revenue_reports.tv_package_moves_monthly: "account_number|subscription_id",
+    reports.tv_product_facts_quarterly: "account_number|subscription_id",
 }
 
 
