@@ -31,6 +31,7 @@ IN_PLACE = {
     revenue_reports.tv_package_moves_monthly: "account_number|subscription_id",
     reports.tv_product_facts_quarterly: "account_number|subscription_id",
     tv.tv_revenue_change_quarterly: "account_number|subscription_id",
+    tv.tv_revenue_change_monthly: "account_number|subscription_id",
 }
 
 
