@@ -32,6 +32,7 @@ IN_PLACE = {
     reports.tv_product_facts_quarterly: "account_number|subscription_id",
     tv.tv_revenue_change_quarterly: "account_number|subscription_id",
     tv.tv_revenue_change_monthly: "account_number|subscription_id",
+    customers.leaving_after_contact_monthly: "account_number|subscription_id",
 }
 
 
