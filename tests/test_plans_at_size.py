@@ -33,6 +33,7 @@ IN_PLACE = {
     tv.tv_revenue_change_quarterly: "account_number|subscription_id",
     tv.tv_revenue_change_monthly: "account_number|subscription_id",
     customers.leaving_after_contact_monthly: "account_number|subscription_id",
+    customers.leaving_after_price_rise_monthly: "account_number|subscription_id",
 }
 
 
