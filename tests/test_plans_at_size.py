@@ -34,6 +34,7 @@ IN_PLACE = {
     tv.tv_revenue_change_monthly: "account_number|subscription_id",
     customers.leaving_after_contact_monthly: "account_number|subscription_id",
     customers.leaving_after_price_rise_monthly: "account_number|subscription_id",
+    leaving_risk.leaving_risk_monthly: "account_number|subscription_id",
 }
 
 
