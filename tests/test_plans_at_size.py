@@ -35,6 +35,7 @@ IN_PLACE = {
     customers.leaving_after_contact_monthly: "account_number|subscription_id",
     customers.leaving_after_price_rise_monthly: "account_number|subscription_id",
     leaving_risk.leaving_risk_monthly: "account_number|subscription_id",
+    reports.tv_portfolio_rollup_monthly: "portfolio_id",
 }
 
 
