@@ -6,7 +6,7 @@ import re
 import pytest
 
 from revshift.plans import bb, customers, leaving_risk, reports, revenue_reports, tv
-from revshift.plans.subscription_revenue import subscription_revenue_monthly
+from revshift.plans.subscription_revenue import priced_spans, subscription_revenue_monthly
 
 QUERIES = [
     bb.bb_base_monthly,
@@ -39,6 +39,12 @@ IN_PLACE = {
 }
 
 
+# Queries in which the histories of a subscription meet in one place, each moved there once.
+HISTORIES = [
+    priced_spans,
+]
+
+
 def broadcast_parts(plan: str) -> list[str]:
     """The text of each part of a plan that is broadcast."""
     lines, parts = plan.split("\n"), []
@@ -64,6 +70,13 @@ def test_rows_are_not_moved_by_key_and_period(spark, data_root, query):
     assert moves and not [keys for keys in moves if re.search(r"\b(event_dt|_?k)#", keys)]
 
 
+@pytest.mark.parametrize("query", HISTORIES, ids=lambda q: q.__name__)
+def test_histories_move_by_their_key_alone(spark, data_root, query):
+    plan = query(spark, os.path.join(data_root, "sf0.001"), as_of="2026-12-31")._jdf.queryExecution().executedPlan().toString()
+    moves = [re.findall(r"(\w+)#", keys) for keys in re.findall(r"Exchange hashpartitioning\((.*?)\), ", plan)]
+    assert ["subscription_id"] in moves and not [keys for keys in moves if "subscription_id" in keys and len(keys) > 1]
+
+
 def test_revenue_is_kept_by_spans_of_months(spark, data_root):
     source = os.path.join(data_root, "sf0.001")
     months = subscription_revenue_monthly(spark, source, "2026-12-31").count()
