@@ -42,6 +42,7 @@ IN_PLACE = {
 # Queries in which the histories of a subscription meet in one place, each moved there once.
 HISTORIES = [
     priced_spans,
+    reports.tv_holding_dedupe_quarterly,
 ]
 
 
