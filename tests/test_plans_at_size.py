@@ -30,7 +30,7 @@ IN_PLACE = {
     reports.bb_product_facts_monthly: "account_number|subscription_id",
     revenue_reports.tv_package_moves_monthly: "account_number|subscription_id",
     reports.tv_product_facts_quarterly: "account_number|subscription_id",
-    tv.tv_revenue_change_quarterly: "account_number|subscription_id",
+    tv.tv_revenue_change_quarterly: "account_number|subscription_id|portfolio_id",
     tv.tv_revenue_change_monthly: "account_number|subscription_id",
     customers.leaving_after_contact_monthly: "account_number|subscription_id",
     customers.leaving_after_price_rise_monthly: "account_number|subscription_id",
