@@ -83,3 +83,8 @@ def test_revenue_is_kept_by_spans_of_months(spark, data_root):
     months = subscription_revenue_monthly(spark, source, "2026-12-31").count()
     assert spark.sql("select sum(last - first + 1) from subscription_revenue_spans").first()[0] == months
     assert spark.table("subscription_revenue_spans").count() < months / 3
+
+
+def test_a_subscription_moves_its_months_together(spark, data_root):
+    plan = leaving_risk.leaving_risk_monthly(spark, os.path.join(data_root, "sf0.001"), as_of="2026-12-31")._jdf.queryExecution().executedPlan().toString()
+    assert "collect_list(event_dt" in plan
