@@ -43,6 +43,7 @@ IN_PLACE = {
 HISTORIES = [
     priced_spans,
     reports.tv_holding_dedupe_quarterly,
+    reports.tv_product_facts_quarterly,
 ]
 
 
