@@ -44,6 +44,7 @@ HISTORIES = [
     priced_spans,
     reports.tv_holding_dedupe_quarterly,
     reports.tv_product_facts_quarterly,
+    bb.bb_base_quarterly,
 ]
 
 
