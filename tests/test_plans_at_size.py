@@ -45,6 +45,7 @@ HISTORIES = [
     reports.tv_holding_dedupe_quarterly,
     reports.tv_product_facts_quarterly,
     bb.bb_base_quarterly,
+    bb.bb_base_monthly,
 ]
 
 
