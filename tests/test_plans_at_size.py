@@ -46,6 +46,7 @@ HISTORIES = [
     reports.tv_product_facts_quarterly,
     bb.bb_base_quarterly,
     bb.bb_base_monthly,
+    tv.tv_base_monthly,
 ]
 
 
