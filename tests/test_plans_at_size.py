@@ -47,6 +47,7 @@ HISTORIES = [
     bb.bb_base_quarterly,
     bb.bb_base_monthly,
     tv.tv_base_monthly,
+    tv.tv_base_weekly,
 ]
 
 
