@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from revshift.plans import bb, customers, leaving_risk, reports, revenue_reports, tv
+from revshift.plans import asof, bb, customers, leaving_risk, reports, revenue_reports, tv
 from revshift.plans.subscription_revenue import priced_spans, subscription_revenue_monthly
 
 QUERIES = [
@@ -48,6 +48,7 @@ HISTORIES = [
     bb.bb_base_monthly,
     tv.tv_base_monthly,
     tv.tv_base_weekly,
+    asof.bb_offer_split_monthly,
 ]
 
 
